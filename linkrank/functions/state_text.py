@@ -54,7 +54,7 @@ def parse_rank(text: Column | str) -> Column:
     values that overflow to infinity give null.
     """
     number = F.regexp_extract(_col(text), RANK_TEXT_PATTERN, 1)
-    value = F.try_cast(F.nullif(number, F.lit("")), "double")
+    value = F.nullif(number, F.lit("")).try_cast("double")
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

@@ -49,19 +49,24 @@ def parse_pages(
     text_col: str = "value",
     title_pattern: str = TITLE_PATTERN,
     link_pattern: str = LINK_PATTERN,
+    drop_trailing_empty_links: bool = True,
 ) -> DataFrame:
     """Page records: one row per title match with all links of its line.
 
     Returns ``id_col, n, title, links``.  A line with two titles gives two
-    records with the same links; repeated records stay; empty link bodies at
-    the end of the list are dropped, earlier ones kept.
+    records with the same links; repeated records stay.  By default empty
+    link bodies at the end of the list are dropped (earlier ones kept), as a
+    saved link list loses them.
     """
+    links = find_all(text_col, link_pattern)
+    if drop_trailing_empty_links:
+        links = drop_trailing_empty(links)
     # Both patterns run once per line; exploding an empty title list drops
     # the line, so no separate filter re-runs the title pattern.
     parsed = lines.select(
         id_col,
         find_all(text_col, title_pattern).alias("_titles"),
-        drop_trailing_empty(find_all(text_col, link_pattern)).alias("links"),
+        links.alias("links"),
     )
     return parsed.select(
         id_col, F.posexplode("_titles").alias("n", "title"), "links"

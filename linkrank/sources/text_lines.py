@@ -89,16 +89,18 @@ def scan_page_lines(
     return lines
 
 
-def _norm_root(root: str) -> str:
+def _root_prefixes(root: str) -> list[str]:
+    """The spellings a root folder can take at the start of a file URI."""
     r = root.rstrip("/")
-    if "://" not in r and r.startswith("/"):
-        r = "file://" + r
-    return r + "/"
+    if "://" in r or r.startswith("file:"):
+        return [r + "/"]
+    return ["file:" + r + "/", "file://" + r + "/", r + "/"]
 
 
 def relative_path(path, roots: Sequence[str]):
     """Strip the first matching root folder from a file path column."""
     expr = path
-    for root in reversed([_norm_root(r) for r in roots]):
-        expr = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(expr)
+    for root in reversed(list(roots)):
+        for prefix in reversed(_root_prefixes(root)):
+            expr = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(expr)
     return expr

@@ -25,7 +25,7 @@ def _write_quarantine(rows: DataFrame, path: str) -> None:
 
 
 def ranking_lines(ranking: DataFrame) -> DataFrame:
-    """``pos, title, value`` for the rows a ranking file can hold.
+    """``pos, title, rank, value`` for the rows a ranking file can hold.
 
     ``value`` is ``title<TAB>rank`` (the title alone for a null rank); the
     rank text reads back as exactly the same double.  Rows are in rank order
@@ -33,7 +33,7 @@ def ranking_lines(ranking: DataFrame) -> DataFrame:
     """
     holdable = ranking.where(~st.holds_line_break_or_tab("title"))
     ordered = with_position(holdable.select("title", "rank"), rank_order())
-    return ordered.select("pos", "title", st.ranking_line("title", "rank").alias("value"))
+    return ordered.select("pos", "title", "rank", st.ranking_line("title", "rank").alias("value"))
 
 
 def write_ranking(ranking: DataFrame, path: str, quarantine: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def write_ranking(ranking: DataFrame, path: str, quarantine: str | None = None)
 
     Part files read in name order are globally sorted.  Titles holding a tab
     or a line break go to the quarantine folder with their rank.  Returns
-    the written rows as ``pos, title, value``.
+    the written rows as ``pos, title, rank, value``.
     """
     bad = ranking.where(st.holds_line_break_or_tab("title")).select(
         "title", "rank", F.lit("title holds a tab or line break").alias("reason")
