@@ -113,5 +113,5 @@ def state_line_holdable(title: Column | str, links: Column | str) -> Column:
     t, lk = _col(title), _col(links)
     bad_title = holds_line_break_or_tab(t) | (F.instr(t, TITLE_SEP) > 0)
     bad_link = F.exists(lk, lambda x: holds_line_break_or_tab(x) | (F.instr(x, LINK_SEP) > 0) | (F.instr(x, TITLE_SEP) > 0))
-    empty_last = (F.size(lk) > 0) & (F.element_at(lk, -1) == F.lit(""))
+    empty_last = F.coalesce(F.try_element_at(lk, F.lit(-1)) == F.lit(""), F.lit(False))
     return ~(bad_title | bad_link | empty_last)

@@ -47,7 +47,13 @@ def drop_trailing_empty(items: Column | str) -> Column:
     # 1-based position, counted from the end, of the last non-empty element.
     from_end = F.array_position(F.reverse(F.transform(arr, lambda x: x != F.lit(""))), True)
     keep = F.when(from_end == 0, F.lit(0)).otherwise(F.size(arr) - from_end + 1)
-    return F.slice(arr, 1, keep)
+    # Most lists end in a non-empty element and are returned as they are;
+    # only the others pay for the element-wise scan.
+    return (
+        F.when(F.size(arr) == 0, arr)
+        .when(F.try_element_at(arr, F.lit(-1)) != F.lit(""), arr)
+        .otherwise(F.slice(arr, 1, keep))
+    )
 
 
 def page_titles(text: Column | str, pattern: str = TITLE_PATTERN) -> Column:

@@ -58,19 +58,23 @@ def parse_pages(
     link bodies at the end of the list are dropped (earlier ones kept), as a
     saved link list loses them.
     """
-    links = find_all(text_col, link_pattern)
-    if drop_trailing_empty_links:
-        links = drop_trailing_empty(links)
-    # Both patterns run once per line; exploding an empty title list drops
-    # the line, so no separate filter re-runs the title pattern.
-    parsed = lines.select(
+    # Each pattern runs once per line: the raw link list is projected first
+    # and trimmed in a second projection (Spark keeps the two apart rather
+    # than repeat the regex).  The outer explode plus a null filter drops
+    # lines without a title; a plain explode would make the optimizer add a
+    # "has titles" filter that runs the title pattern a second time.
+    found = lines.select(
         id_col,
         find_all(text_col, title_pattern).alias("_titles"),
-        links.alias("links"),
+        find_all(text_col, link_pattern).alias("_links"),
+    )
+    links = drop_trailing_empty("_links") if drop_trailing_empty_links else F.col("_links")
+    parsed = found.select(id_col, "_titles", links.alias("links"))
+    return (
+        parsed.select(id_col, F.posexplode_outer("_titles").alias("n", "title"), "links")
+        .where(F.col("title").isNotNull())
+        .select(id_col, (F.col("n") + 1).cast("int").alias("n"), "title", "links")
     )
-    return parsed.select(
-        id_col, F.posexplode("_titles").alias("n", "title"), "links"
-    ).select(id_col, (F.col("n") + 1).cast("int").alias("n"), "title", "links")
 
 
 def lines_without_title(

@@ -140,11 +140,16 @@ class RankLoop:
         targets = graph.select(F.col("title").alias("dst"))
         self.chunks = (
             edges.join(targets, "dst", "left_semi")
-            .groupBy("src", F.pmod("i", "nsalt").alias("salt"))
+            .select("src", F.pmod("i", "nsalt").alias("salt"), "dst")
+            .groupBy("src", "salt")
             .agg(F.collect_list("dst").alias("dsts"))
             .repartition(p, "src", "salt")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        # Materialise both tables now, so that every step's plan sees their
+        # hash partitioning and joins them without moving them.
+        self.pages.count()
+        self.chunks.count()
 
     def release(self) -> None:
         """Drop the persisted tables once the results are materialised."""
