@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.checkpoint import reliable_checkpoint
 from linkrank.operators.graph import link_edges
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -29,12 +30,14 @@ def hub_targets(graph: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Targets receiving at least ``min_share`` of all link occurrences.
 
     Returns ``target, share``.  Occurrences are counted per target with a
-    partial aggregation, which absorbs the hubs themselves; the total is one
-    number folded into the filter.  Shares are exact.
+    partial aggregation, which absorbs the hubs themselves.  The per-target
+    counts are checkpointed once, and the total is summed from them, so the
+    link lists are read a single time.  Shares are exact.
     """
-    edges = link_edges(graph)
-    per_target = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("occ"))
-    total = edges.count()
+    per_target = reliable_checkpoint(
+        link_edges(graph).groupBy("dst").agg(F.count(F.lit(1)).alias("occ"))
+    )
+    total = per_target.agg(F.sum("occ")).first()[0] or 0
     if total == 0:
         return per_target.select(F.col("dst").alias("target"), F.lit(0.0).alias("share")).limit(0)
     return per_target.where(F.col("occ") >= F.lit(min_share * total)).select(

@@ -41,11 +41,14 @@ def duplicate_titles(records: DataFrame, pos_col: str = "line_id") -> DataFrame:
     ``lines`` counts distinct positions holding the title; repeated identical
     lines count separately since their positions differ.
     """
+    # Two levels, so that a title with millions of records is spread over
+    # all tasks by (title, position) before its counts are combined.
+    per_line = records.groupBy("title", pos_col).agg(F.count(F.lit(1)).alias("n"))
     return (
-        records.groupBy("title")
+        per_line.groupBy("title")
         .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_distinct(pos_col).alias("lines"),
+            F.sum("n").alias("records"),
+            F.count(F.lit(1)).alias("lines"),
             F.max(pos_col).alias(f"last_{pos_col}"),
         )
         .where(F.col("records") >= 2)

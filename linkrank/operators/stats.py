@@ -15,10 +15,17 @@ from linkrank.operators.graph import link_edges, self_link_count
 
 
 def target_counts(graph: DataFrame) -> DataFrame:
-    """``dst, occurrences, linking_pages`` over all link occurrences."""
-    return link_edges(graph).groupBy("dst").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("src").alias("linking_pages"),
+    """``dst, occurrences, linking_pages`` over all link occurrences.
+
+    Counted in two levels: first per ``(dst, src)`` pair, shuffled on the
+    pair so a hub's sources spread over all tasks, then per target with a
+    partial aggregation.  A plain distinct count would send every distinct
+    source of a hub to one task.
+    """
+    pairs = link_edges(graph).groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("dst").agg(
+        F.sum("n").alias("occurrences"),
+        F.count(F.lit(1)).alias("linking_pages"),
     )
 
 
