@@ -42,7 +42,8 @@ class StepStore:
     def _write(self, df: DataFrame, folder: str) -> DataFrame:
         target = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        # The schema is known, so reading back skips footer inference.
+        return self.spark.read.schema(df.schema).parquet(target)
 
     # -- graph
     def graph_folder(self) -> str:
