@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +58,19 @@ def continue_state(
     loop = RankLoop(graph.select("title", "links"), damping, base, salt_chunk)
     done = [k for k in store.complete_steps() if k >= 1]
     budget = iterations if max_new_steps is None else max_new_steps
+    links_by_title = None
+    if text_states:
+        # Kept partitioned by title, so writing each step's text state moves
+        # only the small rank state, never the link lists.
+        links_by_title = (
+            graph.select("title", "links").repartition(loop.partitions, "title").persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        links_by_title.count()
 
     def save(k: int, state: DataFrame) -> DataFrame:
         kept = store.save_step(k, state)
-        if text_states:
-            ranked = graph.select("title", "links").join(kept.select("title", "rank"), "title")
+        if links_by_title is not None:
+            ranked = links_by_title.join(kept.select("title", "rank"), "title")
             graph_state_lines(ranked).select("value").write.mode("errorifexists").text(
                 f"{store.run_dir}/text/step={k}/attempt={uuid.uuid4().hex[:12]}"
             )
@@ -69,6 +78,7 @@ def continue_state(
 
     if not done:
         if budget <= 0 or iterations < 1:
+            loop.release()
             return RankRun(store, 0, iterations, graph)
         state = save(1, loop.receive(inbound_rank(rank_shares(parsed))))
         last, budget = 1, budget - 1
@@ -81,6 +91,8 @@ def continue_state(
         state = save(k, loop.step(state))
         last, budget = k, budget - 1
     loop.release()
+    if links_by_title is not None:
+        links_by_title.unpersist()
     return RankRun(store, last, iterations, graph)
 
 

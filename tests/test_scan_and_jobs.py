@@ -85,3 +85,24 @@ def test_resume_equals_uninterrupted(spark, scratch):
     assert resumed.keys() == full.keys()
     for t in full:
         assert math.isclose(resumed[t], full[t], rel_tol=1e-12)
+
+
+def test_command_line(spark, scratch):
+    from linkrank.__main__ import main
+
+    src = os.path.join(scratch, "dump", "part.txt")
+    _write(src, ("\n".join(FIVE_PAGES) + "\n").encode())
+    out = os.path.join(scratch, "ranked")
+    main(["rank", os.path.dirname(src), "--out", out], spark=spark)
+    assert [r.value.split("\t")[0] for r in spark.read.text(out).collect()] == ["C", "A", "D", "B", "E"]
+    state = os.path.join(scratch, "state", "part.txt")
+    _write(state, b"A<#B\t1.0\nB<#A&&C\t0.5\nC\toops\n")
+    sorted_out = os.path.join(scratch, "sorted")
+    main(["sort", os.path.dirname(state), "--out", sorted_out], spark=spark)
+    assert [r.value for r in spark.read.text(sorted_out).collect()] == ["A\t1.0", "B\t0.5", "C"]
+    continued = os.path.join(scratch, "continued")
+    main(["continue", os.path.dirname(state), "--out", continued, "--iterations", "1"], spark=spark)
+    got = dict(r.value.split("\t") for r in spark.read.text(continued).collect())
+    assert math.isclose(float(got["A"]), 0.15 + 0.85 * 0.25)
+    assert math.isclose(float(got["B"]), 0.15 + 0.85 * 1.0)
+    assert math.isclose(float(got["C"]), 0.15 + 0.85 * 0.25)
