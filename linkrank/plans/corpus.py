@@ -54,6 +54,24 @@ def record_count(graph: DataFrame) -> int:
     return int(n or 0)
 
 
+def build_graph(
+    lines: DataFrame,
+    pos_col: str = "line_id",
+    text_col: str = "value",
+    title_pattern: str = TITLE_PATTERN,
+    link_pattern: str = LINK_PATTERN,
+) -> DataFrame:
+    """Lines to a seeded ranked graph ``title, links, rank``.
+
+    Every page gets ``1/N`` with ``N`` the record count, duplicates included,
+    so duplicate titles lower the seed although only one record survives.
+    """
+    graph = page_graph(lines, pos_col, text_col, title_pattern, link_pattern)
+    n = record_count(graph)
+    seed = F.lit(1.0 / n) if n else F.lit(None).cast("double")
+    return graph.select("title", "links", seed.alias("rank"))
+
+
 @dataclass
 class RankRun:
     """Outcome of a (possibly partial) ranking run."""

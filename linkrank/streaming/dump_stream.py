@@ -55,6 +55,16 @@ def _batch_writer(sink_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _read_sink(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
+    """All batch folders of a sink; empty (with ``schema``) before the first batch."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(sink_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(sink_dir)
+
+
 def _run(aggregated: DataFrame, sink_dir: str, checkpoint_location: str, available_now: bool) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -90,7 +100,7 @@ def start_page_table(
 
 def read_page_table(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current page table: the latest record of every title seen."""
-    rows = spark.read.parquet(sink_dir)
+    rows = _read_sink(spark, sink_dir, "title string, line_id long, links array<string>")
     return rows.groupBy("title").agg(
         F.max("line_id").alias("line_id"), F.max_by("links", "line_id").alias("links")
     )
@@ -120,7 +130,11 @@ def start_revision_counts(
 
 
 def read_revision_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    rows = spark.read.parquet(sink_dir)
+    """Per-title revision counts and landing times over all batches so far."""
+    rows = _read_sink(
+        spark, sink_dir,
+        "title string, records long, last_line_id long, first_landed timestamp, last_landed timestamp",
+    )
     return rows.groupBy("title").agg(
         F.max("records").alias("records"),
         F.max("last_line_id").alias("last_line_id"),
@@ -154,7 +168,8 @@ def start_page_counts(
 
 def read_page_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """One row ``lines, records, pages`` from the running counts."""
-    latest = spark.read.parquet(sink_dir).groupBy("kind", "title").agg(F.max("n").alias("n"))
+    rows = _read_sink(spark, sink_dir, "kind string, title string, n long")
+    latest = rows.groupBy("kind", "title").agg(F.max("n").alias("n"))
     return latest.agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "line", F.col("n"))), F.lit(0)).cast("long").alias("lines"),
         F.coalesce(F.sum(F.when(F.col("kind") == "title", F.col("n"))), F.lit(0)).cast("long").alias("records"),

@@ -64,3 +64,12 @@ def test_salting_changes_nothing(spark):
     assert plain.keys() == salted.keys()
     for t in plain:
         assert math.isclose(plain[t], salted[t], rel_tol=1e-12)
+
+
+def test_build_graph_seeds_one_over_records(spark):
+    from linkrank.plans.corpus import build_graph
+
+    lines = lines_df(spark, FIVE_PAGES + ["<title>A</title>[[E]]"])
+    rows = {r.title: (list(r.links), r.rank) for r in build_graph(lines, pos_col="pos").collect()}
+    assert rows["A"] == (["E"], 1.0 / 6)
+    assert len(rows) == 5 and {r for _, r in rows.values()} == {1.0 / 6}

@@ -63,3 +63,11 @@ def test_revision_counts_keep_late_files(spark, scratch):
     got = _run_in_waves(spark, scratch, ds.start_revision_counts, ds.read_revision_counts, [range(0, 2), range(2, 3)])
     rows = {r.title: (r.records, r.last_line_id, r.first_landed.day, r.last_landed.day) for r in got.collect()}
     assert rows == {"A": (3, 22, 1, 3), "B": (2, 20, 1, 3), "C": (2, 4, 2, 2)}
+
+
+def test_reading_before_any_batch(spark, scratch):
+    empty = os.path.join(scratch, "nothing")
+    assert ds.read_page_table(spark, empty).count() == 0
+    assert ds.read_revision_counts(spark, empty).count() == 0
+    row = ds.read_page_counts(spark, empty).collect()[0]
+    assert (row.lines, row.records, row.pages) == (0, 0, 0)
