@@ -46,3 +46,10 @@ WHERE html IS NOT NULL"""
 
 HTML_LINKS_SQL = """
 SELECT page_id, coalesce(regexp_extract_all(html, 'href="/([^"]*?)"', 1), []::VARCHAR[]) AS links FROM pages"""
+
+HTML_DEDUPE_TITLES_SQL = """
+WITH records AS (
+  SELECT page_id, unnest(regexp_extract_all(html, '(?s)<title>(.*?)</title>', 1)) AS title,
+         coalesce(regexp_extract_all(html, 'href="/([^"]*?)"', 1), []::VARCHAR[]) AS links
+  FROM pages WHERE html IS NOT NULL)
+SELECT title, max(page_id) AS page_id, arg_max(links, page_id) AS links FROM records GROUP BY title"""

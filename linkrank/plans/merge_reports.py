@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators.checkpoint import new_work_dir
 from linkrank.operators.merge import upsert_pages
 from linkrank.operators.rank import pagerank
-from linkrank.plans.dump_reports import dump_graph
+from linkrank.plans.dump_reports import DUMP_PAGES_SQL, dump_graph
 from linkrank.sources.tables import link_graph
 
 
@@ -41,7 +41,8 @@ def rerank_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank(merged.select("title", "links", "rank"))
 
 
-MERGED_PAGES_SQL_TAIL = """
+# The dump's pages upserted into link_graph, in DuckDB.
+MERGED_PAGES_SQL = DUMP_PAGES_SQL + """,
 merged AS (
   SELECT coalesce(b.title, t.title) AS title,
          CASE WHEN b.title IS NOT NULL THEN b.links ELSE t.links END AS links,
@@ -49,3 +50,17 @@ merged AS (
          CASE WHEN b.title IS NOT NULL THEN 'batch' ELSE 'table' END AS source
   FROM link_graph t FULL OUTER JOIN pages b ON b.title = t.title)
 """
+
+WRITE_MERGED_PAGES_SQL = "WITH " + MERGED_PAGES_SQL + "SELECT title, links, rank, source FROM merged"
+
+RERANK_MERGED_SQL = "WITH RECURSIVE " + MERGED_PAGES_SQL + """,
+m_edges AS (SELECT title AS src, unnest(links) AS dst, len(links) AS d FROM merged),
+m_live AS (SELECT * FROM m_edges WHERE dst IN (SELECT title FROM merged)),
+r(step, title, rank) AS (
+  SELECT 0, title, rank FROM merged
+  UNION ALL
+  SELECT p.step + 1, p.title, 0.15::DOUBLE + 0.85::DOUBLE * coalesce(s.inbound, 0)
+  FROM r p LEFT JOIN (SELECT dst, sum(rank / d) AS inbound FROM r JOIN m_live ON title = src
+                      WHERE rank IS NOT NULL GROUP BY dst) s ON s.dst = p.title
+  WHERE p.step < 10)
+SELECT title, rank FROM r WHERE step = 10"""

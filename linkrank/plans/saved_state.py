@@ -203,7 +203,8 @@ FROM parsed"""
 SORTED_STATE_OF_TABLE_SQL = "WITH " + STATE_PARSE_SQL + """
 SELECT row_number() OVER (ORDER BY rank DESC NULLS LAST, title)::BIGINT AS pos, title, rank FROM parsed"""
 
-CONTINUED_STATE_OF_TABLE_SQL = "WITH RECURSIVE " + STATE_PARSE_SQL + """,
+# Ten steps from a saved state: the first per saved line, the rest per title.
+CONTINUED_STEPS_SQL = STATE_PARSE_SQL + """,
 graph AS (SELECT title, arg_max(links, array_to_string(links, '&&')) AS links FROM parsed GROUP BY title),
 edges AS (SELECT title AS src, unnest(links) AS dst, len(links) AS d FROM graph),
 live AS (SELECT * FROM edges WHERE dst IN (SELECT title FROM graph)),
@@ -220,4 +221,29 @@ r(step, title, rank) AS (
   FROM r p LEFT JOIN (SELECT dst, sum(rank / d) AS inbound FROM r JOIN live ON title = src GROUP BY dst) s
        ON s.dst = p.title
   WHERE p.step < 10)
-SELECT title, rank FROM r WHERE step = 10"""
+"""
+
+CONTINUED_STATE_OF_TABLE_SQL = "WITH RECURSIVE " + CONTINUED_STEPS_SQL + "SELECT title, rank FROM r WHERE step = 10"
+
+CONTINUED_RANKING_OF_TABLE_SQL = "WITH RECURSIVE " + CONTINUED_STEPS_SQL + """
+SELECT row_number() OVER (ORDER BY rank DESC NULLS LAST, title)::BIGINT AS pos, title, rank FROM r WHERE step = 10"""
+
+RANK_CHANGE_OF_TABLE_SQL = "WITH RECURSIVE " + CONTINUED_STEPS_SQL + """,
+saved AS (SELECT title, max(rank) AS saved_rank FROM parsed GROUP BY title)
+SELECT s.title, s.saved_rank, r.rank AS new_rank, r.rank - s.saved_rank AS change
+FROM saved s JOIN r ON r.title = s.title AND r.step = 10"""
+
+QUARANTINED_STATE_LINES_SQL = "WITH " + STATE_PARSE_SQL + """,
+rest AS (
+  SELECT file_path, value, field, rank,
+         CASE WHEN strpos(split_part(value, chr(9), 1), '<#') > 0
+              THEN substr(split_part(value, chr(9), 1), strpos(split_part(value, chr(9), 1), '<#') + 2)
+              ELSE '' END AS link_rest
+  FROM parsed),
+reasons AS (
+  SELECT file_path, value,
+         CASE WHEN field IS NULL THEN 'no_rank'
+              WHEN rank IS NULL THEN 'bad_rank'
+              WHEN link_rest <> '' AND list_contains(string_split(link_rest, '&&'), '') THEN 'empty_link' END AS reason
+  FROM rest)
+SELECT file_path, value, reason FROM reasons WHERE reason IS NOT NULL"""
