@@ -74,27 +74,39 @@ def build_graph(
 
 @dataclass
 class RankRun:
-    """Outcome of a (possibly partial) ranking run."""
+    """Outcome of a (possibly partial) ranking run.
+
+    ``seed`` is the step-0 rank of every page when the run started from a
+    uniform seed; that state follows from the saved graph and is not stored.
+    """
 
     store: StepStore
     last_step: int
     iterations: int
     graph: DataFrame
+    seed: float | None = None
 
     @property
     def complete(self) -> bool:
         return self.last_step >= self.iterations
 
+    def _state(self, k: int) -> DataFrame:
+        if k == 0 and self.seed is not None:
+            return self.graph.select("title", F.lit(float(self.seed)).alias("rank"))
+        return self.store.load_step(k).select("title", "rank")
+
     def ranking(self, step: int | None = None) -> DataFrame:
         """``title, rank`` after ``step`` (default: the last complete step)."""
-        state = self.store.load_step(self.last_step if step is None else step)
-        return state.select("title", "rank")
+        return self._state(self.last_step if step is None else step)
 
     def steps(self) -> DataFrame:
         """``title, step, rank`` for every completed step, 0 included."""
+        done = self.store.complete_steps()
+        if self.seed is not None:
+            done = [0] + [k for k in done if k > 0]
         out = None
-        for k in self.store.complete_steps():
-            part = self.store.load_step(k).select("title", F.lit(k).alias("step"), "rank")
+        for k in done:
+            part = self._state(k).select("title", F.lit(k).alias("step"), "rank")
             out = part if out is None else out.unionByName(part)
         return out
 
@@ -122,11 +134,13 @@ def rank_lines(
     graph = store.load_graph()
     if graph is None:
         graph = store.save_graph(page_graph(lines, pos_col, text_col))
+    n = record_count(graph)
+    seed = (1.0 / n) if n else 0.0
     loop = RankLoop(graph.select("title", "links"), damping, base, salt_chunk)
     last = store.last_complete_step()
     if last is None:
-        n = record_count(graph)
-        state = store.save_step(0, loop.start(seed=(1.0 / n) if n else 0.0))
+        # Step 0 is the uniform seed; it follows from the saved graph.
+        state = loop.start(seed=seed)
         last = 0
     else:
         state = store.load_step(last)
@@ -137,7 +151,7 @@ def rank_lines(
         state = store.save_step(k, loop.step(state))
         last = k
     loop.release()
-    return RankRun(store, last, iterations, graph)
+    return RankRun(store, last, iterations, graph, seed)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -80,7 +80,7 @@ def test_resume_equals_uninterrupted(spark, scratch):
     # A step cut off half-way leaves no _SUCCESS marker and is ignored.
     os.makedirs(os.path.join(run_dir, "steps", "step=5", "attempt=broken"))
     second = rank_lines(lines, pos_col="pos", run_dir=run_dir)
-    assert second.complete and second.store.complete_steps() == list(range(11))
+    assert second.complete and second.store.complete_steps() == list(range(1, 11))
     resumed = dict(second.ranking().collect())
     assert resumed.keys() == full.keys()
     for t in full:
