@@ -44,3 +44,17 @@ def test_step_does_not_move_persisted_tables(spark, data_dir):
             parent = lines[i - 1] if i else ""
             assert "Exchange" not in parent, plan
     loop.release()
+
+
+def test_no_single_partition_exchange_in_hot_paths(spark, data_dir):
+    """Only bounded tables (one-row counts, top-k rows, per-partition
+    offsets) may be gathered into one task; the rank step and the page
+    graph never are."""
+    sf = os.path.join(data_dir, "sf0.001")
+    g = spark.read.parquet(os.path.join(sf, "link_graph.parquet"))
+    loop = RankLoop(g.select("title", "links"))
+    step = loop.step(loop.start(ranks=g.select("title", "rank")))
+    for df in [step, dump_reports.dump_graph(spark, sf), dump_reports.in_degree_of_dump(spark, sf)]:
+        df.collect()
+        assert "SinglePartition" not in _plan(df)
+    loop.release()

@@ -106,3 +106,24 @@ def test_command_line(spark, scratch):
     assert math.isclose(float(got["A"]), 0.15 + 0.85 * 0.25)
     assert math.isclose(float(got["B"]), 0.15 + 0.85 * 1.0)
     assert math.isclose(float(got["C"]), 0.15 + 0.85 * 0.25)
+
+
+def test_saved_state_resume(spark, scratch):
+    from linkrank.plans.saved_state import continue_state
+
+    # Made-up saved state with a repeated line, an unreadable rank and a
+    # missing rank.
+    values = ["A<#B&&C\t0.5", "A<#B&&C\t0.5", "B<#A\t0.25", "C<#A&&A&&D\toops", "D", "E<#A\t1e-3"]
+    lines = spark.createDataFrame([(v,) for v in values], "value string")
+    full = dict(continue_state(lines).ranking().collect())
+    run_dir = os.path.join(scratch, "state-run")
+    first = continue_state(lines, run_dir=run_dir, max_new_steps=3)
+    assert first.last_step == 3 and not first.complete
+    second = continue_state(lines, run_dir=run_dir)
+    assert second.complete
+    resumed = dict(second.ranking().collect())
+    assert resumed.keys() == full.keys() == {"A", "B", "C", "D", "E"}
+    for t in full:
+        assert math.isclose(resumed[t], full[t], rel_tol=1e-12)
+    texts = spark.read.text(os.path.join(run_dir, "text", "step=10")).collect()
+    assert len(texts) == 5
