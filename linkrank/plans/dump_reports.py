@@ -44,26 +44,32 @@ def dump_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def titles_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, n, title``: every title match of every dump line."""
     return extract_titles(_lines(spark, tables_dir))
 
 
 def links_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, links``: every link body of every dump line, verbatim."""
     return extract_links(_lines(spark, tables_dir))
 
 
 def records_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, n, title, links``: page records before de-duplication."""
     return dump_records(spark, tables_dir)
 
 
 def record_count_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``n``: title matches over the whole dump, the record count that seeds 1/N."""
     return count_pages(extract_titles(_lines(spark, tables_dir)))
 
 
 def pages_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, line_id, links``: one page per title, the latest record winning."""
     return dump_graph(spark, tables_dir).select("title", "line_id", "links")
 
 
 def duplicate_titles_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, records, lines, last_line_id`` for titles with several records."""
     return duplicate_titles(extract_titles(_lines(spark, tables_dir)), "line_id")
 
 
@@ -111,46 +117,57 @@ def profile_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_targets_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``target, occurrences, linking_pages`` for link targets that are no page."""
     return stats.missing_targets(dump_graph(spark, tables_dir))
 
 
 def in_degree_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, in_links, linking_pages`` for every page."""
     return stats.in_degree(dump_graph(spark, tables_dir))
 
 
 def top_in_degree_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``pos, title, in_links``: the hundred most linked-to pages."""
     return stats.top_in_degree(dump_graph(spark, tables_dir), 100)
 
 
 def out_degree_histogram_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``out_degree, pages``: pages per link-list length."""
     return stats.out_degree_histogram(dump_graph(spark, tables_dir))
 
 
 def in_degree_histogram_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``in_links, pages``: pages per inbound occurrence count, 0 included."""
     return stats.in_degree_histogram(dump_graph(spark, tables_dir))
 
 
 def dangling_pages_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, line_id`` of pages whose latest record has no links."""
     return stats.dangling_pages(dump_graph(spark, tables_dir), keep=["line_id"])
 
 
 def orphan_pages_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, out_degree`` of pages no link points to."""
     return stats.orphan_pages(dump_graph(spark, tables_dir))
 
 
 def self_linked_pages_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, self_links, out_degree`` of pages linking to themselves."""
     return stats.self_linked_pages(dump_graph(spark, tables_dir))
 
 
 def repeated_links_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``src, dst, occurrences`` for pairs listed more than once."""
     return stats.repeated_links(dump_graph(spark, tables_dir))
 
 
 def distinct_targets_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``distinct_targets``: HyperLogLog estimate of distinct link targets."""
     return approx.approx_distinct_targets(dump_graph(spark, tables_dir))
 
 
 def hub_targets_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``target, share`` for targets with at least 1% of all link occurrences."""
     return approx.hub_targets(dump_graph(spark, tables_dir), 0.01)
 
 
@@ -163,10 +180,12 @@ def ranking_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_quantiles_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``q, rank`` at the 0.5, 0.9, 0.99 and 0.999 quantiles of the final ranks."""
     return approx.rank_quantiles(ranking_of_dump(spark, tables_dir))
 
 
 def top_ranked_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``pos, title, rank``: the hundred highest-ranked pages after ten steps."""
     return top_pages(ranking_of_dump(spark, tables_dir), 100)
 
 

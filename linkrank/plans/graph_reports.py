@@ -23,14 +23,17 @@ def _graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def out_degree_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, out_degree``: list length of every page."""
     return out_degree(_graph(spark, tables_dir))
 
 
 def edges_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``src, dst, out_degree``: one row per link occurrence."""
     return link_edges(_graph(spark, tables_dir))
 
 
 def resolved_edges_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``src, dst, out_degree`` for links whose target is a page."""
     return resolved_edges(_graph(spark, tables_dir))
 
 
@@ -40,28 +43,34 @@ def seeded_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shares_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``src, dst, share``: rank / out-degree along every link of a ranked page."""
     return rk.rank_shares(_graph(spark, tables_dir))
 
 
 def inbound_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``dst, inbound``: summed shares per target, pages or not."""
     return rk.inbound_rank(rk.rank_shares(_graph(spark, tables_dir)))
 
 
 def page_inbound_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, inbound``: summed shares of targets that are pages."""
     g = _graph(spark, tables_dir)
     return rk.drop_missing_targets(rk.inbound_rank(rk.rank_shares(g)), g)
 
 
 def attached_inbound_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, links, inbound`` for every page, 0.0 where nothing arrives."""
     g = _graph(spark, tables_dir)
     return rk.attach_inbound(g, rk.inbound_rank(rk.rank_shares(g)))
 
 
 def one_step_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, rank`` after one step from the given ranks."""
     return rk.pagerank_step(_graph(spark, tables_dir)).select("title", "rank")
 
 
 def ten_steps_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, rank`` after ten steps from the given ranks."""
     return rk.pagerank(_graph(spark, tables_dir))
 
 
@@ -83,6 +92,7 @@ def fresh_ranking_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``title, step, rank`` for steps 0 (given ranks) to 10."""
     return rk.rank_history(_graph(spark, tables_dir))
 
 
@@ -95,10 +105,12 @@ def rank_totals_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sorted_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``pos, title, rank``: all pages by given rank, nulls last, then title."""
     return sort_ranking(_graph(spark, tables_dir))
 
 
 def top_pages_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``pos, title, rank``: the hundred highest given ranks."""
     return top_pages(_graph(spark, tables_dir), 100)
 
 
