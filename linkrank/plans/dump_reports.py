@@ -21,7 +21,7 @@ from linkrank.operators.extract import extract_links, extract_titles, lines_with
 from linkrank.operators.graph import count_pages, dedupe_pages, duplicate_titles
 from linkrank.operators.order import top_pages
 from linkrank.operators.stats import combine_metric_rows, graph_profile
-from linkrank.functions.wiki import TITLE_PATTERN, page_titles
+from linkrank.functions.wiki import page_titles
 from linkrank.plans.corpus import rank_lines
 from linkrank.sources.tables import dump_lines
 
