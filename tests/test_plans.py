@@ -58,3 +58,29 @@ def test_no_single_partition_exchange_in_hot_paths(spark, data_dir):
         df.collect()
         assert "SinglePartition" not in _plan(df)
     loop.release()
+
+
+def test_hub_target_semi_join_is_split(spark):
+    """The one join keyed by a possibly hot target is split at run time."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up graph: every page links twenty times to "Hub".
+        rows = [("Hub", [f"P{i}" for i in range(50)])] + [
+            (f"P{i}", ["Hub"] * 20 + [f"P{(i + 1) % 2000}"]) for i in range(2000)
+        ]
+        g = spark.createDataFrame(rows, "title string, links array<string>")
+        loop = RankLoop(g)
+        assert "SortMergeJoin(skew=true)" in _plan(loop.chunks)
+        loop.release()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
