@@ -131,6 +131,9 @@ def rank_lines(
     """
     spark = lines.sparkSession
     store = StepStore(spark, run_dir or new_work_dir(spark, "rank-corpus"))
+    store.check_params(
+        {"job": "rank_lines", "pos_col": pos_col, "iterations": iterations, "damping": damping, "base": base}
+    )
     graph = store.load_graph()
     if graph is None:
         graph = store.save_graph(page_graph(lines, pos_col, text_col))

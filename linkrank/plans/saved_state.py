@@ -51,6 +51,7 @@ def continue_state(
     """
     spark = lines.sparkSession
     store = StepStore(spark, run_dir or new_work_dir(spark, "saved-state"))
+    store.check_params({"job": "continue_state", "iterations": iterations, "damping": damping, "base": base})
     parsed = parse_state_lines(lines.select("value"))
     graph = store.load_graph()
     if graph is None:

@@ -13,6 +13,7 @@ restart the run continues after the last complete step.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -45,6 +46,34 @@ class StepStore:
         # The schema is known, so reading back skips footer inference.
         return self.spark.read.schema(df.schema).parquet(target)
 
+    # -- run parameters
+    def check_params(self, params: dict) -> None:
+        """Record the run's parameters, or check them against a resumed run.
+
+        A run folder resumed with other parameters (damping, base, ...)
+        would mix two different rankings, so that raises instead.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.run_dir}/params.json")
+        fs = path.getFileSystem(conf)
+        wanted = json.dumps(params, sort_keys=True)
+        if fs.exists(path):
+            stream = fs.open(path)
+            try:
+                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                saved = reader.readLine()
+            finally:
+                stream.close()
+            if json.loads(saved) != json.loads(wanted):
+                raise ValueError(f"run folder {self.run_dir} was started with {saved}, not {wanted}")
+            return
+        out = fs.create(path, False)
+        try:
+            out.write(bytearray(wanted.encode("utf-8")))
+        finally:
+            out.close()
+
     # -- graph
     def graph_folder(self) -> str:
         return f"{self.run_dir}/graph"

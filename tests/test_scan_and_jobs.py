@@ -85,6 +85,8 @@ def test_resume_equals_uninterrupted(spark, scratch):
     assert resumed.keys() == full.keys()
     for t in full:
         assert math.isclose(resumed[t], full[t], rel_tol=1e-12)
+    with pytest.raises(ValueError):
+        rank_lines(lines, pos_col="pos", run_dir=run_dir, damping=0.9)
 
 
 def test_command_line(spark, scratch):
