@@ -223,7 +223,9 @@ def pagerank(
     """
     loop = RankLoop(graph.select("title", "links"), damping, base, salt_chunk)
     state = loop.start(ranks=graph.select("title", "rank"))
-    final = loop.run(state, iterations)
+    final = reliable_checkpoint(loop.run(state, iterations))
+    # The result is checkpointed, so the persisted tables can go.
+    loop.release()
     return final.select("title", "rank")
 
 
@@ -248,6 +250,7 @@ def rank_history(
         return kept
 
     loop.run(state, iterations, materialize=keep)
+    loop.release()
     out = history[0]
     for h in history[1:]:
         out = out.unionByName(h)
