@@ -223,8 +223,10 @@ def pagerank(
     """
     loop = RankLoop(graph.select("title", "links"), damping, base, salt_chunk)
     state = loop.start(ranks=graph.select("title", "rank"))
-    final = reliable_checkpoint(loop.run(state, iterations))
-    # The result is checkpointed, so the persisted tables can go.
+    final = loop.run(state, iterations)
+    if iterations < 1:
+        final = reliable_checkpoint(final)
+    # Every step's state is checkpointed, so the persisted tables can go.
     loop.release()
     return final.select("title", "rank")
 
