@@ -98,14 +98,38 @@ def start_page_table(
     return _run(page_upserts(lines), sink_dir, checkpoint_location, available_now)
 
 
-def read_page_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The current page table: the latest record of every title seen."""
-    rows = _read_sink(spark, sink_dir, "title string, line_id long, links array<string>")
+PAGE_TABLE_SCHEMA = "title string, line_id long, links array<string>"
+
+
+def _latest_per_title(rows: DataFrame) -> DataFrame:
     return rows.groupBy("title").agg(
         F.max("line_id").alias("line_id"), F.max_by("links", "line_id").alias("links")
     )
 
 
+def read_page_table(spark: SparkSession, sink_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The current page table: the latest record of every title seen.
+
+    With ``snapshot_dir`` (written by ``snapshot_page_table``), the snapshot
+    is merged with the batch folders, so batches folded into it may be
+    archived; merging keeps the greatest ``line_id``, so overlap is harmless.
+    """
+    rows = _read_sink(spark, sink_dir, PAGE_TABLE_SCHEMA).select("title", "line_id", "links")
+    if snapshot_dir is not None:
+        rows = rows.unionByName(spark.read.parquet(snapshot_dir).select("title", "line_id", "links"))
+    return _latest_per_title(rows)
+
+
+def snapshot_page_table(spark: SparkSession, sink_dir: str, snapshot_dir: str, previous: str | None = None) -> DataFrame:
+    """Compact the page table into a new folder and read it back.
+
+    Reading the table then costs one row per title plus the batches that
+    arrived since, instead of every batch ever written.
+    """
+    read_page_table(spark, sink_dir, previous).write.mode("errorifexists").parquet(snapshot_dir)
+    return spark.read.parquet(snapshot_dir)
+
+
 # ------------------------------------------------------------ revision counts
 
 

@@ -71,3 +71,12 @@ def test_reading_before_any_batch(spark, scratch):
     assert ds.read_revision_counts(spark, empty).count() == 0
     row = ds.read_page_counts(spark, empty).collect()[0]
     assert (row.lines, row.records, row.pages) == (0, 0, 0)
+
+
+def test_snapshot_equals_log(spark, scratch):
+    got = _run_in_waves(spark, scratch, ds.start_page_table, ds.read_page_table, [range(0, 3)])
+    snap = ds.snapshot_page_table(spark, os.path.join(scratch, "sink"), os.path.join(scratch, "snap"))
+    both = ds.read_page_table(spark, os.path.join(scratch, "sink"), os.path.join(scratch, "snap"))
+    expected = sorted((r.title, r.line_id, tuple(r.links)) for r in got.collect())
+    assert sorted((r.title, r.line_id, tuple(r.links)) for r in snap.collect()) == expected
+    assert sorted((r.title, r.line_id, tuple(r.links)) for r in both.collect()) == expected
