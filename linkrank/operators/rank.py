@@ -11,13 +11,14 @@ classic wiki ranking job.
 The single-step operators below are plain compositions, useful on their own
 and as a readable definition.  ``RankLoop`` runs many steps at scale: the
 link lists are prepared once, split into bounded chunks and persisted
-hash-partitioned by ``(src, salt)``, so each step shuffles only one row per
-page chunk and the shares, which are combined map-side per target before the
-shuffle.
+hash-partitioned by ``(src, salt)``.  Each step then shuffles one row per page
+chunk, and the shares plus one presence row per page, which are combined
+map-side per target before the shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -36,6 +37,9 @@ BASE = 0.15
 # chunks so no single task holds a hub page's whole list.
 SALT_CHUNK = 10_000
 
+# Default size of one partition of the persisted link chunks, in links.
+LINKS_PER_PARTITION = 2_000_000
+
 
 # ---------------------------------------------------------------- one step
 
@@ -100,16 +104,21 @@ class RankLoop:
     ``graph`` holds ``title, links`` with unique titles.  On construction the
     loop prepares and persists two tables:
 
-    * ``pages``: ``title, out_degree, nsalt``, hash-partitioned by title;
+    * ``pages``: ``title, out_degree, nsalt`` for every page;
     * ``chunks``: ``src, salt, dsts``, the links of each page that name a
       page, in chunks of at most ``salt_chunk`` links, hash-partitioned by
-      ``(src, salt)``.
+      ``(src, salt)`` into ``partitions`` parts (by default one per
+      ``links_per_partition`` links, and at least the default parallelism).
 
     A step joins the senders (one row per page chunk) to ``chunks`` without
-    moving ``chunks``, explodes the targets, sums the shares per target and
-    joins the sums to ``pages`` on its partitioning.  The rank state of each
-    step is passed to ``materialize`` (a reliable checkpoint by default) so
-    that the lineage stays short and a lost executor costs only one step.
+    moving ``chunks`` and explodes the targets.  Together with one zero-share
+    presence row per page, the shares then go through a single partial-then-
+    final sum per target: pages get their new rank, targets that are no page
+    have no presence row and drop out.  No step joins against a table with a
+    fixed partitioning, so adaptive execution sizes those shuffles freely.
+    The rank state of each step is passed to ``materialize`` (a reliable
+    checkpoint by default) so the lineage stays short and a lost executor
+    costs at most one step.
     """
 
     def __init__(
@@ -119,18 +128,19 @@ class RankLoop:
         base: float = BASE,
         salt_chunk: int = SALT_CHUNK,
         partitions: int | None = None,
+        links_per_partition: int = LINKS_PER_PARTITION,
     ):
         spark = graph.sparkSession
         self.damping = damping
         self.base = base
-        self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        p = self.partitions
         degree = F.size("links")
         nsalt = F.greatest(F.lit(1), F.ceil(degree / F.lit(salt_chunk)).cast("int"))
-        self.pages = (
-            graph.select("title", degree.cast("int").alias("out_degree"), nsalt.alias("nsalt"))
-            .repartition(p, "title")
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        self.pages = graph.select(
+            "title", degree.cast("int").alias("out_degree"), nsalt.alias("nsalt")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        total_links = self.pages.agg(F.sum("out_degree")).first()[0] or 0
+        self.partitions = partitions or max(
+            spark.sparkContext.defaultParallelism, math.ceil(total_links / links_per_partition)
         )
         edges = graph.select(
             F.col("title").alias("src"),
@@ -138,17 +148,18 @@ class RankLoop:
             F.posexplode("links").alias("i", "dst"),
         )
         targets = graph.select(F.col("title").alias("dst"))
+        # Partition by (src, salt) first: the grouping then needs no second
+        # shuffle, and the table keeps exactly this partitioning.
         self.chunks = (
             edges.join(targets, "dst", "left_semi")
             .select("src", F.pmod("i", "nsalt").alias("salt"), "dst")
+            .repartition(self.partitions, "src", "salt")
             .groupBy("src", "salt")
             .agg(F.collect_list("dst").alias("dsts"))
-            .repartition(p, "src", "salt")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        # Materialise both tables now, so that every step's plan sees their
-        # hash partitioning and joins them without moving them.
-        self.pages.count()
+        # Materialise now, so every step's plan sees the partitioning and
+        # joins the chunks without moving them.
         self.chunks.count()
 
     def release(self) -> None:
@@ -169,16 +180,27 @@ class RankLoop:
         given = ranks.select("title", "rank")
         return self.pages.join(given, "title", "left").select("title", "rank", "out_degree", "nsalt")
 
-    def receive(self, inbound: DataFrame) -> DataFrame:
-        """New state from summed shares ``dst, inbound``; sums to non-pages drop."""
-        got = inbound.select(F.col("dst").alias("title"), "inbound").hint("shuffle_hash")
-        return self.pages.join(got, "title", "left").select(
-            "title",
-            (F.lit(self.base) + F.lit(self.damping) * F.coalesce("inbound", F.lit(0.0))).alias("rank"),
+    def _collect(self, shares: DataFrame, presence: DataFrame) -> DataFrame:
+        """Sum shares per target, keeping only targets with a presence row."""
+        rows = shares.select(
+            "dst", "share", F.lit(None).cast("int").alias("out_degree"), F.lit(None).cast("int").alias("nsalt")
+        ).unionByName(
+            presence.select(F.col("title").alias("dst"), F.lit(0.0).alias("share"), "out_degree", "nsalt")
+        )
+        summed = rows.groupBy("dst").agg(
+            F.sum("share").alias("inbound"), F.max("out_degree").alias("out_degree"), F.max("nsalt").alias("nsalt")
+        )
+        return summed.where(F.col("out_degree").isNotNull()).select(
+            F.col("dst").alias("title"),
+            (F.lit(self.base) + F.lit(self.damping) * F.col("inbound")).alias("rank"),
             "out_degree",
             "nsalt",
         )
 
+    def receive(self, inbound: DataFrame) -> DataFrame:
+        """New state from summed shares ``dst, inbound``; sums to non-pages drop."""
+        return self._collect(inbound.select("dst", F.col("inbound").alias("share")), self.pages)
+
     def step(self, state: DataFrame) -> DataFrame:
         """One step from a ``title, rank, out_degree, nsalt`` state."""
         senders = state.where(F.col("rank").isNotNull() & (F.col("out_degree") > 0)).select(
@@ -189,7 +211,7 @@ class RankLoop:
         shares = self.chunks.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
             F.explode("dsts").alias("dst"), "share"
         )
-        return self.receive(inbound_rank(shares))
+        return self._collect(shares, state)
 
     def run(
         self,

@@ -37,12 +37,12 @@ def test_step_does_not_move_persisted_tables(spark, data_dir):
     step = loop.step(state)
     plan = step._jdf.queryExecution().executedPlan().toString()
     # Exchanges: senders to (src, salt), shares to dst; never the cached
-    # chunk or page tables.
+    # link chunks.
     lines = plan.split("\n")
-    for i, line in enumerate(lines):
-        if "InMemoryTableScan" in line:
-            parent = lines[i - 1] if i else ""
-            assert "Exchange" not in parent, plan
+    chunk_scans = [i for i, line in enumerate(lines) if "InMemoryTableScan" in line and "dsts" in line]
+    assert chunk_scans
+    for i in chunk_scans:
+        assert "Exchange" not in lines[i - 1], plan
     loop.release()
 
 
