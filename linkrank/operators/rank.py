@@ -11,9 +11,9 @@ classic wiki ranking job.
 The single-step operators below are plain compositions, useful on their own
 and as a readable definition.  ``RankLoop`` runs many steps at scale: the
 link lists are prepared once, split into bounded chunks and persisted
-hash-partitioned by ``(src, salt)``.  Each step then shuffles one row per page
-chunk, and the shares plus one presence row per page, which are combined
-map-side per target before the shuffle.
+hash-partitioned by ``(src, salt)``, so each step shuffles only one row per
+page chunk and the shares, which are combined map-side per target before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -37,8 +37,10 @@ BASE = 0.15
 # chunks so no single task holds a hub page's whole list.
 SALT_CHUNK = 10_000
 
-# Default size of one partition of the persisted link chunks, in links.
+# Default size of one partition of the persisted link chunks, in links, and
+# the page count one shuffle partition of per-step sums should hold at least.
 LINKS_PER_PARTITION = 2_000_000
+PAGES_PER_PARTITION = 1_000_000
 
 
 # ---------------------------------------------------------------- one step
@@ -104,21 +106,24 @@ class RankLoop:
     ``graph`` holds ``title, links`` with unique titles.  On construction the
     loop prepares and persists two tables:
 
-    * ``pages``: ``title, out_degree, nsalt`` for every page;
+    * ``pages``: ``title, out_degree, nsalt`` for every page.  When the
+      session's ``spark.sql.shuffle.partitions`` suits the page count, the
+      table is hash-partitioned by title into that many parts, which is also
+      how Spark partitions each step's per-target sums, so the two join in
+      place.  Otherwise each step sums the shares together with one
+      zero-share presence row per page, which adaptive execution can
+      coalesce;
     * ``chunks``: ``src, salt, dsts``, the links of each page that name a
       page, in chunks of at most ``salt_chunk`` links, hash-partitioned by
       ``(src, salt)`` into ``partitions`` parts (by default one per
       ``links_per_partition`` links, and at least the default parallelism).
 
     A step joins the senders (one row per page chunk) to ``chunks`` without
-    moving ``chunks`` and explodes the targets.  Together with one zero-share
-    presence row per page, the shares then go through a single partial-then-
-    final sum per target: pages get their new rank, targets that are no page
-    have no presence row and drop out.  No step joins against a table with a
-    fixed partitioning, so adaptive execution sizes those shuffles freely.
-    The rank state of each step is passed to ``materialize`` (a reliable
-    checkpoint by default) so the lineage stays short and a lost executor
-    costs at most one step.
+    moving ``chunks``, explodes the targets and sums the shares per target
+    (partial, then final); sums sent to targets that are no page drop out.  The rank
+    state of each step is passed to ``materialize`` (a reliable checkpoint by
+    default) so the lineage stays short and a lost executor costs at most one
+    step.
     """
 
     def __init__(
@@ -129,19 +134,26 @@ class RankLoop:
         salt_chunk: int = SALT_CHUNK,
         partitions: int | None = None,
         links_per_partition: int = LINKS_PER_PARTITION,
+        pages_per_partition: int = PAGES_PER_PARTITION,
     ):
         spark = graph.sparkSession
         self.damping = damping
         self.base = base
+        n_pages, total_links = graph.agg(F.count(F.lit(1)), F.sum(F.size("links"))).first()
+        parallelism = spark.sparkContext.defaultParallelism
+        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Join the per-step sums to a page table partitioned like them when
+        # the session's shuffle partition count suits the page count; when it
+        # is far larger, collect the sums with presence rows instead, so that
+        # adaptive execution can coalesce the many near-empty partitions.
+        self.co_partitioned = shuffle_partitions <= max(parallelism, math.ceil(n_pages / pages_per_partition))
         degree = F.size("links")
         nsalt = F.greatest(F.lit(1), F.ceil(degree / F.lit(salt_chunk)).cast("int"))
-        self.pages = graph.select(
-            "title", degree.cast("int").alias("out_degree"), nsalt.alias("nsalt")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        total_links = self.pages.agg(F.sum("out_degree")).first()[0] or 0
-        self.partitions = partitions or max(
-            spark.sparkContext.defaultParallelism, math.ceil(total_links / links_per_partition)
-        )
+        pages = graph.select("title", degree.cast("int").alias("out_degree"), nsalt.alias("nsalt"))
+        if self.co_partitioned:
+            pages = pages.repartition(shuffle_partitions, "title")
+        self.pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
+        self.partitions = partitions or max(parallelism, math.ceil((total_links or 0) / links_per_partition))
         edges = graph.select(
             F.col("title").alias("src"),
             nsalt.alias("nsalt"),
@@ -158,8 +170,9 @@ class RankLoop:
             .agg(F.collect_list("dst").alias("dsts"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        # Materialise now, so every step's plan sees the partitioning and
-        # joins the chunks without moving them.
+        # Materialise now, so every step's plan sees the partitionings and
+        # joins these tables without moving them.
+        self.pages.count()
         self.chunks.count()
 
     def release(self) -> None:
@@ -180,8 +193,19 @@ class RankLoop:
         given = ranks.select("title", "rank")
         return self.pages.join(given, "title", "left").select("title", "rank", "out_degree", "nsalt")
 
+    def _new_state(self, inbound: DataFrame) -> DataFrame:
+        return inbound.select(
+            "title",
+            (F.lit(self.base) + F.lit(self.damping) * F.coalesce("inbound", F.lit(0.0))).alias("rank"),
+            "out_degree",
+            "nsalt",
+        )
+
     def _collect(self, shares: DataFrame, presence: DataFrame) -> DataFrame:
-        """Sum shares per target, keeping only targets with a presence row."""
+        """Sum shares per target together with one zero-share row per page.
+
+        Targets without a presence row are no page and drop out.
+        """
         rows = shares.select(
             "dst", "share", F.lit(None).cast("int").alias("out_degree"), F.lit(None).cast("int").alias("nsalt")
         ).unionByName(
@@ -190,16 +214,14 @@ class RankLoop:
         summed = rows.groupBy("dst").agg(
             F.sum("share").alias("inbound"), F.max("out_degree").alias("out_degree"), F.max("nsalt").alias("nsalt")
         )
-        return summed.where(F.col("out_degree").isNotNull()).select(
-            F.col("dst").alias("title"),
-            (F.lit(self.base) + F.lit(self.damping) * F.col("inbound")).alias("rank"),
-            "out_degree",
-            "nsalt",
-        )
+        return self._new_state(summed.where(F.col("out_degree").isNotNull()).withColumnRenamed("dst", "title"))
 
     def receive(self, inbound: DataFrame) -> DataFrame:
         """New state from summed shares ``dst, inbound``; sums to non-pages drop."""
-        return self._collect(inbound.select("dst", F.col("inbound").alias("share")), self.pages)
+        if not self.co_partitioned:
+            return self._collect(inbound.select("dst", F.col("inbound").alias("share")), self.pages)
+        got = inbound.select(F.col("dst").alias("title"), "inbound").hint("shuffle_hash")
+        return self._new_state(self.pages.join(got, "title", "left"))
 
     def step(self, state: DataFrame) -> DataFrame:
         """One step from a ``title, rank, out_degree, nsalt`` state."""
@@ -211,6 +233,8 @@ class RankLoop:
         shares = self.chunks.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
             F.explode("dsts").alias("dst"), "share"
         )
+        if self.co_partitioned:
+            return self.receive(inbound_rank(shares))
         return self._collect(shares, state)
 
     def run(
