@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import packing
+from linkrank.llm import language, packing, quality
 from linkrank.sources.tables import load_table
 
 
@@ -16,6 +16,30 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _part(parts: int) -> Column:
+    """Which of ``parts`` even parts of the documents a row belongs to."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled three quarters that are not held out."""
+    docs = load_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_part(4) == 2, F.lit(False))
+    model = language.fit(docs.filter(_part(4) != 2))
+    found = language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labelled four fifths that are not held out."""
+    docs = load_table(spark, tables_dir, "documents")
+    labels = load_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    held_out = F.coalesce(_part(5) == 0, F.lit(False))
+    model = quality.fit(docs.select("doc_id", "text").join(labels.filter(_part(5) != 0), "doc_id"))
+    found = quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 128 to 1024 tokens: one row per piece, with a checksum of its ids."""
     pieces = packing.pack_documents(load_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
