@@ -120,6 +120,11 @@ class QualityModel:
         return np.clip(total, 0, 1)
 
 
+def sample_labels(labels: DataFrame, max_rows: int = 4000) -> DataFrame:
+    """At most ``max_rows`` rows of ``labels`` (``doc_id``), those with the least hashes, small enough to broadcast."""
+    return F.broadcast(labels.filter("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(max_rows))
+
+
 def fit(labelled: DataFrame, max_texts: int = 4000, rounds: int = 200, shrink: float = 1e-4) -> QualityModel:
     """Fit the field to ``labelled`` (``text, label``), where every line of a text carries the text's label, 0 or 1.
 

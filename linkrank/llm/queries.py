@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import language, packing, quality
+from linkrank.llm import boilerplate, language, packing, pieces, quality, secrets
 from linkrank.sources.tables import load_table
 
 
@@ -21,6 +21,14 @@ def _part(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def segmented_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four best segmentations of every document into vocabulary pieces, and whether the best decodes to its text."""
+    vocabulary = tokenizer_file("piece_bpe_32k.model")
+    found = pieces.decode(pieces.encode(load_table(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return found.select("doc_id", F.size("ids").alias("n_pieces"), "score", "ids", "others", same.alias("round_trip"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled three quarters that are not held out."""
     docs = load_table(spark, tables_dir, "documents")
@@ -30,12 +38,31 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the pattern matches, and all spans as text."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_to_corpus(docs))
+    count = [
+        F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(secrets.PATTERNS)
+    ]
+    by_pattern = secrets.write_spans(F.filter("spans", lambda s: s["kind"] < len(secrets.PATTERNS)))
+    spans = secrets.write_spans(F.col("spans"))
+    return found.select("doc_id", *count, F.sha2(by_pattern, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more sources share, except where a line appears first."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return boilerplate.remove_shared_lines(docs)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learned from the labelled four fifths that are not held out."""
     docs = load_table(spark, tables_dir, "documents")
     labels = load_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = F.coalesce(_part(5) == 0, F.lit(False))
-    model = quality.fit(docs.select("doc_id", "text").join(labels.filter(_part(5) != 0), "doc_id"))
+    model = quality.fit(docs.select("doc_id", "text").join(quality.sample_labels(labels.filter(_part(5) != 0)), "doc_id"))
     found = quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
 
