@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.checkpoint import reliable_checkpoint
 
 
+def lowest_places(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` places the lowest one that the pairs ``i, j`` connect it with."""
+    low = np.arange(n)
+    while True:
+        before = low.copy()
+        np.minimum.at(low, i, low[j])
+        np.minimum.at(low, j, low[i])
+        low = low[low]
+        if (low == before).all():
+            return low
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (``a long, b long``) with the smallest node it can reach: ``node, component``.
 

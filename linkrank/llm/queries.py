@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import boilerplate, language, packing, pieces, quality, secrets
+from linkrank.llm import (
+    boilerplate,
+    inner_products,
+    language,
+    packing,
+    pieces,
+    quality,
+    secrets,
+    shingle_join,
+    vector_links,
+)
 from linkrank.sources.tables import load_table
 
 
@@ -38,6 +48,17 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector its ten largest inner products, with components as whole 1024ths."""
+    vectors = load_table(spark, tables_dir, "embeddings")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    finite = inner_products.is_whole(F.col("embedding"))
+    found = inner_products.top_products(
+        vectors.filter(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 100 == 0
+    )
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: counts and a digest of the pattern matches, and all spans as text."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -67,6 +88,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
 
 
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding among those of its label with a cosine of 0.98 or more."""
+    return vector_links.link_vectors(load_table(spark, tables_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of every document among those that share three quarters of their five-word shingles."""
+    return shingle_join.near_duplicates(load_table(spark, tables_dir, "documents"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 128 to 1024 tokens: one row per piece, with a checksum of its ids."""
     pieces = packing.pack_documents(load_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
