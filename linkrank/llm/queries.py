@@ -12,6 +12,7 @@ from linkrank.llm import (
     inner_products,
     language,
     packing,
+    passages,
     pieces,
     quality,
     secrets,
@@ -98,6 +99,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shingle_join.near_duplicates(load_table(spark, tables_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 13 or more words that an earlier one holds: counts and a digest of the rest."""
+    kept = passages.remove_repeated_passages(load_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 128 to 1024 tokens: one row per piece, with a checksum of its ids."""
     pieces = packing.pack_documents(load_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
