@@ -103,15 +103,18 @@ def holds_line_break_or_tab(text: Column | str) -> Column:
     return _col(text).rlike(r"[\t\n\r]")
 
 
-def state_line_holdable(title: Column | str, links: Column | str) -> Column:
-    """True if a page's title and links survive the saved-state text form.
+def state_line_holdable(title: Column | str, links: Column | str, rank: Column | str | None = None) -> Column:
+    """True if a page survives the saved-state text form.
 
-    A title must not hold a tab, a line break or ``<#``; a link must not hold
-    ``&&``, a tab or a line break; and the last link must not be empty, since
-    trailing empty links vanish on reading.
+    The page's title and links must read back as they are, which fails if a
+    separator occurs in them, arises where two of them meet, or follows the
+    last link; no part may hold a tab or a line break; and a rank, if given,
+    must be null or finite.
     """
     t, lk = _col(title), _col(links)
-    bad_title = holds_line_break_or_tab(t) | (F.instr(t, TITLE_SEP) > 0)
-    bad_link = F.exists(lk, lambda x: holds_line_break_or_tab(x) | (F.instr(x, LINK_SEP) > 0) | (F.instr(x, TITLE_SEP) > 0))
-    empty_last = F.coalesce(F.try_element_at(lk, F.lit(-1)) == F.lit(""), F.lit(False))
-    return ~(bad_title | bad_link | empty_last)
+    head = F.when(F.size(lk) > 0, F.concat(t, F.lit(TITLE_SEP), F.array_join(lk, LINK_SEP))).otherwise(t)
+    same = (title_of_head(head) == t) & (links_of_head(head) == lk) & ~holds_line_break_or_tab(head)
+    if rank is None:
+        return same
+    r = _col(rank)
+    return same & (r.isNull() | (~F.isnan(r) & (F.abs(r) < F.lit(float("inf")))))

@@ -16,6 +16,17 @@ def rank_order(rank: str = "rank", title: str = "title") -> list[Column]:
     return [F.col(rank).desc_nulls_last(), F.col(title).asc()]
 
 
+def computed_rank_order(rank: str = "rank", title: str = "title") -> list[Column]:
+    """``rank_order`` for ranks that come from summing shares.
+
+    The last digits of such ranks depend on the order of summing, so ranks
+    that agree in twelve significant digits count as tied.
+    """
+    r = F.col(rank)
+    digits = F.when(r == 0, F.lit(0.0)).otherwise(F.format_string("%.11e", r).cast("double"))
+    return [F.when(r.isNotNull(), digits).desc_nulls_last(), F.col(title).asc()]
+
+
 def with_position(df: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
     """Sort ``df`` globally and number its rows 1, 2, ... in that order.
 

@@ -37,10 +37,8 @@ BASE = 0.15
 # chunks so no single task holds a hub page's whole list.
 SALT_CHUNK = 10_000
 
-# Default size of one partition of the persisted link chunks, in links, and
-# the page count one shuffle partition of per-step sums should hold at least.
+# Default size of one partition of the persisted link chunks, in links.
 LINKS_PER_PARTITION = 2_000_000
-PAGES_PER_PARTITION = 1_000_000
 
 
 # ---------------------------------------------------------------- one step
@@ -106,21 +104,17 @@ class RankLoop:
     ``graph`` holds ``title, links`` with unique titles.  On construction the
     loop prepares and persists two tables:
 
-    * ``pages``: ``title, out_degree, nsalt`` for every page.  When the
-      session's ``spark.sql.shuffle.partitions`` suits the page count, the
-      table is hash-partitioned by title into that many parts, which is also
-      how Spark partitions each step's per-target sums, so the two join in
-      place.  Otherwise each step sums the shares together with one
-      zero-share presence row per page, which adaptive execution can
-      coalesce;
+    * ``pages``: ``title, out_degree, nsalt`` for every page;
     * ``chunks``: ``src, salt, dsts``, the links of each page that name a
-      page, in chunks of at most ``salt_chunk`` links, hash-partitioned by
-      ``(src, salt)`` into ``partitions`` parts (by default one per
+      page, in chunks of at most ``salt_chunk`` links, hash-partitioned and
+      sorted by ``(src, salt)`` in ``partitions`` parts (by default one per
       ``links_per_partition`` links, and at least the default parallelism).
 
     A step joins the senders (one row per page chunk) to ``chunks`` without
-    moving ``chunks``, explodes the targets and sums the shares per target
-    (partial, then final); sums sent to targets that are no page drop out.  The rank
+    moving or sorting ``chunks``, explodes the targets and sums the shares per
+    target together with one zero-share row per page (partial, then final);
+    sums sent to targets that are no page drop out.  The sums can spill, and
+    adaptive execution sizes their partitions, whatever the number of pages.  The rank
     state of each step is passed to ``materialize`` (a reliable checkpoint by
     default) so the lineage stays short and a lost executor costs at most one
     step.
@@ -134,24 +128,15 @@ class RankLoop:
         salt_chunk: int = SALT_CHUNK,
         partitions: int | None = None,
         links_per_partition: int = LINKS_PER_PARTITION,
-        pages_per_partition: int = PAGES_PER_PARTITION,
     ):
         spark = graph.sparkSession
         self.damping = damping
         self.base = base
-        n_pages, total_links = graph.agg(F.count(F.lit(1)), F.sum(F.size("links"))).first()
+        total_links = graph.agg(F.sum(F.size("links"))).first()[0]
         parallelism = spark.sparkContext.defaultParallelism
-        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # Join the per-step sums to a page table partitioned like them when
-        # the session's shuffle partition count suits the page count; when it
-        # is far larger, collect the sums with presence rows instead, so that
-        # adaptive execution can coalesce the many near-empty partitions.
-        self.co_partitioned = shuffle_partitions <= max(parallelism, math.ceil(n_pages / pages_per_partition))
         degree = F.size("links")
         nsalt = F.greatest(F.lit(1), F.ceil(degree / F.lit(salt_chunk)).cast("int"))
         pages = graph.select("title", degree.cast("int").alias("out_degree"), nsalt.alias("nsalt"))
-        if self.co_partitioned:
-            pages = pages.repartition(shuffle_partitions, "title")
         self.pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
         self.partitions = partitions or max(parallelism, math.ceil((total_links or 0) / links_per_partition))
         edges = graph.select(
@@ -168,6 +153,7 @@ class RankLoop:
             .repartition(self.partitions, "src", "salt")
             .groupBy("src", "salt")
             .agg(F.collect_list("dst").alias("dsts"))
+            .sortWithinPartitions("src", "salt")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         # Materialise now, so every step's plan sees the partitionings and
@@ -218,10 +204,7 @@ class RankLoop:
 
     def receive(self, inbound: DataFrame) -> DataFrame:
         """New state from summed shares ``dst, inbound``; sums to non-pages drop."""
-        if not self.co_partitioned:
-            return self._collect(inbound.select("dst", F.col("inbound").alias("share")), self.pages)
-        got = inbound.select(F.col("dst").alias("title"), "inbound").hint("shuffle_hash")
-        return self._new_state(self.pages.join(got, "title", "left"))
+        return self._collect(inbound.select("dst", F.col("inbound").alias("share")), self.pages)
 
     def step(self, state: DataFrame) -> DataFrame:
         """One step from a ``title, rank, out_degree, nsalt`` state."""
@@ -230,11 +213,9 @@ class RankLoop:
             F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"),
             (F.col("rank") / F.col("out_degree")).alias("share"),
         )
-        shares = self.chunks.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
+        shares = self.chunks.join(senders, ["src", "salt"]).select(
             F.explode("dsts").alias("dst"), "share"
         )
-        if self.co_partitioned:
-            return self.receive(inbound_rank(shares))
         return self._collect(shares, state)
 
     def run(

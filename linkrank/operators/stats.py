@@ -17,16 +17,16 @@ from linkrank.operators.graph import link_edges, self_link_count
 def target_counts(graph: DataFrame) -> DataFrame:
     """``dst, occurrences, linking_pages`` over all link occurrences.
 
-    Counted in two levels: first per ``(dst, src)`` pair, shuffled on the
-    pair so a hub's sources spread over all tasks, then per target with a
-    partial aggregation.  A plain distinct count would send every distinct
-    source of a hub to one task.
+    ``graph`` has one row per title.  Repeats are told apart inside each
+    page's own list, so every target needs one aggregation only, partial
+    before its shuffle.
     """
-    pairs = link_edges(graph).groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy("dst").agg(
-        F.sum("n").alias("occurrences"),
-        F.count(F.lit(1)).alias("linking_pages"),
+    every = F.transform("links", lambda x: F.struct(x.alias("dst"), F.lit(1).alias("n"), F.lit(0).alias("page")))
+    once = F.transform(
+        F.array_distinct("links"), lambda x: F.struct(x.alias("dst"), F.lit(0).alias("n"), F.lit(1).alias("page"))
     )
+    counted = graph.select(F.explode(F.concat(every, once)).alias("c"))
+    return counted.groupBy("c.dst").agg(F.sum("c.n").alias("occurrences"), F.sum("c.page").alias("linking_pages"))
 
 
 def in_degree(graph: DataFrame) -> DataFrame:
@@ -154,16 +154,15 @@ def graph_profile(graph: DataFrame) -> DataFrame:
         graph,
         pages=F.count(F.lit(1)),
         links=F.sum(F.size("links")),
+        repeated_links=F.sum(F.size("links") - F.size(F.array_distinct("links"))),
         self_links=F.sum(self_link_count("title", "links")),
         pages_without_links=F.sum(F.when(F.size("links") == 0, 1).otherwise(0)),
     )
     pages = graph.select(F.col("title").alias("dst"))
     per_target = link_edges(graph).groupBy("dst").agg(F.count(F.lit(1)).alias("occ"))
     missing_part = _metric_row(per_target.join(pages, "dst", "left_anti"), links_to_missing=F.sum("occ"))
-    pairs = link_edges(graph).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("occ"))
-    repeat_part = _metric_row(pairs, repeated_links=F.sum(F.col("occ") - 1))
     targets = per_target.select(F.col("dst").alias("title"))
     orphan_part = _metric_row(
         graph.select("title").join(targets, "title", "left_anti"), pages_not_linked_to=F.count(F.lit(1))
     )
-    return combine_metric_rows([page_part, missing_part, repeat_part, orphan_part], GRAPH_PROFILE_COLUMNS)
+    return combine_metric_rows([page_part, missing_part, orphan_part], GRAPH_PROFILE_COLUMNS)

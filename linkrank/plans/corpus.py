@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.wiki import LINK_PATTERN, TITLE_PATTERN
-from linkrank.operators.checkpoint import new_work_dir
+from linkrank.operators.checkpoint import new_work_dir, reliable_checkpoint
 from linkrank.operators.extract import parse_pages
 from linkrank.operators.graph import dedupe_pages
+from linkrank.operators.order import computed_rank_order
 from linkrank.operators.rank import BASE, DAMPING, ITERATIONS, SALT_CHUNK, RankLoop
-from linkrank.plans.step_store import StepStore
+from linkrank.plans.step_store import StepStore, input_files
 from linkrank.sources.text_lines import read_positioned_lines
-from linkrank.sources.text_sinks import write_ranking
+from linkrank.sources.text_sinks import require_new_output, write_graph_state, write_ranking
 
 
 def page_graph(
@@ -66,7 +67,7 @@ def build_graph(
     Every page gets ``1/N`` with ``N`` the record count, duplicates included,
     so duplicate titles lower the seed although only one record survives.
     """
-    graph = page_graph(lines, pos_col, text_col, title_pattern, link_pattern)
+    graph = reliable_checkpoint(page_graph(lines, pos_col, text_col, title_pattern, link_pattern))
     n = record_count(graph)
     seed = F.lit(1.0 / n) if n else F.lit(None).cast("double")
     return graph.select("title", "links", seed.alias("rank"))
@@ -133,6 +134,7 @@ def rank_lines(
     store = StepStore(spark, run_dir or new_work_dir(spark, "rank-corpus"))
     store.check_params(
         {"job": "rank_lines", "pos_col": pos_col, "iterations": iterations, "damping": damping, "base": base}
+        | input_files(lines)
     )
     graph = store.load_graph()
     if graph is None:
@@ -157,10 +159,19 @@ def rank_lines(
     return RankRun(store, last, iterations, graph, seed)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+def saved_graph(spark: SparkSession, input_paths: str | Sequence[str], output_path: str) -> DataFrame:
+    """Turn dump text files into a saved graph that ``continue_state`` can rank.
+
+    Writes one saved-state line per page, with the seed rank ``1/N``, and
+    pages that such a line cannot hold to ``<output>_quarantine``.  Fails
+    before any work if either folder exists.  Returns all pages as
+    ``title, links, rank``.
+    """
+    require_new_output(spark, output_path)
+    lines = read_positioned_lines(spark, input_paths)
+    graph = build_graph(lines, "pos")
+    write_graph_state(graph, output_path)
+    return graph
 
 
 def rank_corpus(
@@ -177,12 +188,11 @@ def rank_corpus(
 
     Reads files, folders or globs (compressed or not) one record per line;
     a later file path, then a later line, is a later record.  Fails before
-    any work if ``output_path`` exists.  When the last step is done, writes
+    any work if ``output_path`` or its quarantine folder exists.  When the last step is done, writes
     the ranking highest first, with titles that a text line cannot hold in
     ``<output>_quarantine``.  The input is never modified.
     """
-    if path_exists(spark, output_path):
-        raise FileExistsError(f"output folder already exists: {output_path}")
+    require_new_output(spark, output_path)
     lines = read_positioned_lines(spark, input_paths)
     run = rank_lines(
         lines,
@@ -194,5 +204,5 @@ def rank_corpus(
         max_new_steps=max_new_steps,
     )
     if run.complete:
-        write_ranking(run.ranking(), output_path)
+        write_ranking(run.ranking(), output_path, order=computed_rank_order())
     return run

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import approx, stats
-from linkrank.operators.checkpoint import new_work_dir
+from linkrank.operators.checkpoint import new_work_dir, reliable_checkpoint
 from linkrank.operators.extract import extract_links, extract_titles, lines_without_title, parse_pages
 from linkrank.operators.graph import count_pages, dedupe_pages, duplicate_titles
-from linkrank.operators.order import top_pages
+from linkrank.operators.order import computed_rank_order, top_pages
+from linkrank.operators.rank import RankLoop
 from linkrank.operators.stats import combine_metric_rows, graph_profile
 from linkrank.functions.wiki import page_titles
-from linkrank.plans.corpus import rank_lines
+from linkrank.plans.corpus import page_graph, rank_lines, record_count
 from linkrank.sources.tables import dump_lines
 
 
@@ -40,6 +41,11 @@ def dump_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_pages(dump_records(spark, tables_dir), "line_id")
 
 
+def parsed_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``dump_graph``, parsed once and kept for reports that read it repeatedly."""
+    return reliable_checkpoint(dump_graph(spark, tables_dir))
+
+
 # ------------------------------------------------------------ extraction
 
 
@@ -97,7 +103,7 @@ def profile_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.size(titles) == 0, 1).otherwise(0)).alias("lines_without_title"),
         F.sum(F.size(titles)).alias("records"),
     )
-    graph = dump_graph(spark, tables_dir)
+    graph = parsed_graph(spark, tables_dir)
     profile = graph_profile(graph)
     cols = ["lines", "lines_without_title", "records", "pages", *[c for c in stats.GRAPH_PROFILE_COLUMNS if c != "pages"]]
     merged = combine_metric_rows([line_part, profile], cols)
@@ -118,17 +124,17 @@ def profile_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_targets_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``target, occurrences, linking_pages`` for link targets that are no page."""
-    return stats.missing_targets(dump_graph(spark, tables_dir))
+    return stats.missing_targets(parsed_graph(spark, tables_dir))
 
 
 def in_degree_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``title, in_links, linking_pages`` for every page."""
-    return stats.in_degree(dump_graph(spark, tables_dir))
+    return stats.in_degree(parsed_graph(spark, tables_dir))
 
 
 def top_in_degree_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``pos, title, in_links``: the hundred most linked-to pages."""
-    return stats.top_in_degree(dump_graph(spark, tables_dir), 100)
+    return stats.top_in_degree(parsed_graph(spark, tables_dir), 100)
 
 
 def out_degree_histogram_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +144,7 @@ def out_degree_histogram_of_dump(spark: SparkSession, tables_dir: str) -> DataFr
 
 def in_degree_histogram_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``in_links, pages``: pages per inbound occurrence count, 0 included."""
-    return stats.in_degree_histogram(dump_graph(spark, tables_dir))
+    return stats.in_degree_histogram(parsed_graph(spark, tables_dir))
 
 
 def dangling_pages_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +154,7 @@ def dangling_pages_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_pages_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``title, out_degree`` of pages no link points to."""
-    return stats.orphan_pages(dump_graph(spark, tables_dir))
+    return stats.orphan_pages(parsed_graph(spark, tables_dir))
 
 
 def self_linked_pages_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +192,7 @@ def rank_quantiles_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_ranked_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``pos, title, rank``: the hundred highest-ranked pages after ten steps."""
-    return top_pages(ranking_of_dump(spark, tables_dir), 100)
+    return top_pages(ranking_of_dump(spark, tables_dir), 100, computed_rank_order())
 
 
 def rank_steps_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,6 +200,47 @@ def rank_steps_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_lines(_lines(spark, tables_dir)).steps()
 
 
+def settled_ranking_of_dump(
+    spark: SparkSession, tables_dir: str, tolerance: float = 1e-4, least_steps: int = 10
+) -> DataFrame:
+    """``title, rank_ten, rank, steps``: ranks after ten steps and once they have settled.
+
+    Stops after the first step, from ``least_steps`` on, in which every rank
+    changes by less than ``tolerance`` of its new value.  The damping makes
+    that certain: the sum of all changes shrinks by that factor each step.
+    """
+    graph = reliable_checkpoint(page_graph(_lines(spark, tables_dir)))
+    n = record_count(graph)
+    loop = RankLoop(graph.select("title", "links"))
+    state = reliable_checkpoint(loop.start(seed=1.0 / n if n else 0.0))
+    ten, step = state, 0
+    while True:
+        step += 1
+        new = reliable_checkpoint(loop.step(state))
+        if step == 10:
+            ten = new
+        if step >= least_steps:
+            old = state.select("title", F.col("rank").alias("old"))
+            moved = F.abs(F.col("rank") - F.col("old")) >= tolerance * F.col("rank")
+            if not new.join(old, "title").filter(moved).limit(1).count():
+                break
+        state = new
+    loop.release()
+    return ten.select("title", F.col("rank").alias("rank_ten")).join(
+        new.select("title", "rank", F.lit(step).alias("steps")), "title"
+    )
+
+
+def namespace_ranks_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``namespace, pages, rank_total``: how pages and rank divide among title namespaces."""
+    prefix = F.regexp_extract("title", "^(Category|Template|File|Help):", 1)
+    return (
+        ranking_of_dump(spark, tables_dir)
+        .groupBy(F.when(prefix == "", "main").otherwise(prefix).alias("namespace"))
+        .agg(F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank_total"))
+    )
+
+
 # ------------------------------------------------------------ DuckDB oracles
 
 # Pages of the dump in DuckDB: records, trailing empty links dropped, the

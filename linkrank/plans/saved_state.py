@@ -10,20 +10,19 @@ title (the greatest by its ``&&``-joined text when lines disagree).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions import state_text as st
 from linkrank.operators.checkpoint import new_work_dir
+from linkrank.operators.order import computed_rank_order
 from linkrank.operators.rank import BASE, DAMPING, ITERATIONS, SALT_CHUNK, RankLoop, inbound_rank, rank_shares
 from linkrank.plans.corpus import RankRun
-from linkrank.plans.step_store import StepStore
+from linkrank.plans.step_store import StepStore, input_files
 from linkrank.sources.graph_state import classify_state_lines, parse_state_lines
 from linkrank.sources.tables import state_lines
-from linkrank.sources.text_sinks import graph_state_lines, write_ranking
+from linkrank.sources.text_sinks import graph_state_lines, require_new_output, write_ranking
 
 
 def state_graph(parsed: DataFrame) -> DataFrame:
@@ -47,11 +46,15 @@ def continue_state(
     Every step's state is stored in the run folder (and, with
     ``text_states``, also written in the saved-state text form under
     ``<run>/text/step=<k>``); a restart continues after the last complete
-    step and never rereads the input for finished work.
+    step, adds text that a stop left missing, and never rereads the input for
+    finished work.  Without any step the ranking is the saved one, the
+    greatest rank of each title.
     """
     spark = lines.sparkSession
     store = StepStore(spark, run_dir or new_work_dir(spark, "saved-state"))
-    store.check_params({"job": "continue_state", "iterations": iterations, "damping": damping, "base": base})
+    store.check_params(
+        {"job": "continue_state", "iterations": iterations, "damping": damping, "base": base} | input_files(lines)
+    )
     parsed = parse_state_lines(lines.select("value"))
     graph = store.load_graph()
     if graph is None:
@@ -68,17 +71,23 @@ def continue_state(
         )
         links_by_title.count()
 
-    def save(k: int, state: DataFrame) -> DataFrame:
-        kept = store.save_step(k, state)
+    def save_text(k: int, kept: DataFrame) -> None:
         if links_by_title is not None:
             ranked = links_by_title.join(kept.select("title", "rank"), "title")
-            graph_state_lines(ranked).select("value").write.mode("errorifexists").text(
-                f"{store.run_dir}/text/step={k}/attempt={uuid.uuid4().hex[:12]}"
-            )
+            store.save_text(k, graph_state_lines(ranked).select("value"))
+
+    def save(k: int, state: DataFrame) -> DataFrame:
+        kept = store.save_step(k, state)
+        save_text(k, kept)
         return kept
 
+    for k in done:
+        if text_states and not store.has_text(k):
+            save_text(k, store.load_step(k))
     if not done:
         if budget <= 0 or iterations < 1:
+            if store.load_step(0) is None:
+                store.save_step(0, parsed.groupBy("title").agg(F.max("rank").alias("rank")))
             loop.release()
             return RankRun(store, 0, iterations, graph)
         state = save(1, loop.receive(inbound_rank(rank_shares(parsed))))
@@ -119,8 +128,8 @@ def state_summary_of_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct(st.title_of_head(st.head_text(v))).alias("distinct_titles"),
         F.count(rank).alias("readable"),
-        F.sum(F.when(present & rank.isNull(), 1).otherwise(0)).cast("long").alias("unreadable"),
-        F.sum(F.when(~present, 1).otherwise(0)).cast("long").alias("missing"),
+        F.count(F.when(present & rank.isNull(), 1)).alias("unreadable"),
+        F.count(F.when(~present, 1)).alias("missing"),
         F.min(rank).alias("min_rank"),
         F.max(rank).alias("max_rank"),
         F.sum(rank).alias("rank_sum"),
@@ -155,8 +164,9 @@ def continued_state_of_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def continued_ranking_of_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finish ranking from the saved state and write the final ranking file."""
     target = out_dir or new_work_dir(spark, "continued-ranking")
+    require_new_output(spark, target)
     ranks = continue_state(state_lines(spark, tables_dir)).ranking()
-    return write_ranking(ranks, target).select("pos", "title", "rank")
+    return write_ranking(ranks, target, order=computed_rank_order()).select("pos", "title", "rank")
 
 
 def rank_change_of_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ restart the run continues after the last complete step.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -20,6 +21,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def input_files(lines: DataFrame) -> dict:
+    """Names what a run reads, so that it cannot be resumed over other files."""
+    files = sorted(lines.inputFiles())
+    return {"files": len(files), "input": hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]}
+
+
 class StepStore:
     def __init__(self, spark: SparkSession, run_dir: str):
         self.spark = spark
@@ -104,6 +111,13 @@ class StepStore:
                 steps.add(int(m.group(1)))
         return sorted(steps)
 
+    def save_text(self, k: int, lines: DataFrame) -> None:
+        """Write a step's saved-state lines under ``<run>/text/step=<k>``."""
+        lines.write.mode("errorifexists").text(f"{self.run_dir}/text/step={k}/attempt={uuid.uuid4().hex[:12]}")
+
+    def has_text(self, k: int) -> bool:
+        return self._complete_attempt(f"{self.run_dir}/text/step={k}") is not None
+
     def last_complete_step(self) -> int | None:
         steps = self.complete_steps()
         return steps[-1] if steps else None

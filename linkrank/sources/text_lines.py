@@ -8,26 +8,29 @@ endings, and skips ``_SUCCESS`` and hidden files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Split tables up to this many rows are broadcast when numbering lines; one row
-# per file split keeps it far below this for inputs of many terabytes.
-SPLIT_TABLE_BROADCAST_ROWS = 2_000_000
 
+def input_paths(paths: str | Sequence[str]) -> list[str]:
+    """Paths from a list or from one string with commas; ``{a,b}`` stays one glob."""
+    return re.split(r",(?![^{]*\})", paths) if isinstance(paths, str) else list(paths)
 
-def _as_list(paths: str | Sequence[str]) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
+
+def _plain(path: Column) -> Column:
+    """A file's path as it was given: Spark reports it as an encoded URI."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _raw_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return (
         spark.read.option("recursiveFileLookup", "true")
-        .text(_as_list(paths))
+        .text(input_paths(paths))
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            _plain(F.col("_metadata.file_path")).alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
             "value",
@@ -77,9 +80,7 @@ def scan_page_lines(
         "first_row",
         (F.sum("lines").over(w) - F.col("lines")).alias("offset"),
     )
-    n_splits = splits.count()
-    side = F.broadcast(splits) if n_splits <= SPLIT_TABLE_BROADCAST_ROWS else splits
-    lines = raw.join(side, ["file_path", "block_start"]).select(
+    lines = raw.join(splits, ["file_path", "block_start"]).select(
         "file_path",
         (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),
         "value",

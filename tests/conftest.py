@@ -40,8 +40,3 @@ def data_dir() -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def lines_df(spark, texts):
-    """A ``pos, value`` DataFrame with ``pos`` the 1-based line number."""
-    return spark.createDataFrame([(i + 1, t) for i, t in enumerate(texts)], "pos long, value string")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import lines_df
+from line_frames import lines_df
 
 from linkrank.operators.extract import extract_links, extract_titles, lines_without_title, parse_pages
 from linkrank.plans.corpus import page_graph, record_count

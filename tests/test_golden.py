@@ -3,7 +3,7 @@ published scores of the classic wiki ranking job to the last digit."""
 
 from __future__ import annotations
 
-from conftest import lines_df
+from line_frames import lines_df
 
 from linkrank.plans.corpus import rank_lines
 

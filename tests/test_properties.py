@@ -82,21 +82,14 @@ def test_seed_is_one_over_n(spark):
     assert {r.rank for r in initial_ranks(g).collect()} == {1.0 / n}
 
 
-def test_both_ways_of_collecting_sums_agree(spark):
-    """Co-partitioned page join and presence-row sums give the same ranks."""
+def test_shuffle_partitions_change_nothing(spark):
     g = _graph(spark)
-    joined = rk.RankLoop(g.select("title", "links"))
-    assert joined.co_partitioned
-    a = dict(joined.run(joined.start(ranks=g.select("title", "rank")), 10).select("title", "rank").collect())
-    joined.release()
+    few = dict(rk.pagerank(g).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
-        summed = rk.RankLoop(g.select("title", "links"))
-        assert not summed.co_partitioned
-        b = dict(summed.run(summed.start(ranks=g.select("title", "rank")), 10).select("title", "rank").collect())
-        summed.release()
+        many = dict(rk.pagerank(g).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
-    assert a.keys() == b.keys()
-    for t in a:
-        assert math.isclose(a[t], b[t], rel_tol=1e-12)
+    assert few.keys() == many.keys()
+    for t in few:
+        assert math.isclose(few[t], many[t], rel_tol=1e-12)

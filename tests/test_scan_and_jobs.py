@@ -12,7 +12,7 @@ import pytest
 from linkrank.plans.corpus import rank_corpus, rank_lines
 from linkrank.sources.text_lines import scan_page_lines
 
-from test_five_pages import EXPECTED, FIVE_PAGES
+from line_frames import EXPECTED, FIVE_PAGES
 
 
 def _write(path: str, data: bytes) -> None:
@@ -70,7 +70,7 @@ def test_rank_corpus_job_from_files(spark, scratch):
 
 
 def test_resume_equals_uninterrupted(spark, scratch):
-    from conftest import lines_df
+    from line_frames import lines_df
 
     lines = lines_df(spark, FIVE_PAGES)
     full = dict(rank_lines(lines, pos_col="pos").ranking().collect())
