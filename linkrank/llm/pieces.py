@@ -14,6 +14,8 @@ import heapq
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -92,8 +94,8 @@ class Vocabulary:
         found.append((bare, np.ones(len(bare), int), np.full(len(bare), -1)))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    def two_best(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """For many words at once: cost of the best segmentation and of the second best, and the best one's ids."""
+    def two_best(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For many words at once: costs of the best and second-best segmentations, and the best ones' ids and lengths."""
         sizes = np.array([len(w) for w in words])
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         last = np.cumsum(sizes)
@@ -123,26 +125,27 @@ class Vocabulary:
             total[winner] = second[source[a:b]][winner] + cost[a:b][winner]
             second[node] = np.minimum(np.minimum.reduceat(total, cuts), NO_SECOND)
         ends = last + np.arange(len(words))
-        path: list[list[int]] = [[] for _ in words]
-        at, left = ends.copy(), np.arange(len(words))
+        at, left, found = ends.copy(), np.arange(len(words)), []
         firsts = ends - sizes
         while len(left):
             edge = back[at]
-            for w, i in zip(left.tolist(), piece[edge].tolist()):
-                path[w].append(i)
             at = source[edge]
+            found.append((left, piece[edge], at - left))
             more = at > firsts[left]
             at, left = at[more], left[more]
-        ids = [p[::-1] if min(p) >= 0 else self._spell(words[w], p[::-1]) for w, p in enumerate(path)]
-        return best[ends], second[ends], ids
-
-    def _spell(self, word: str, ids: list[int]) -> list[int]:
-        """Put byte pieces in place of each -1."""
-        out, at = [], 0
-        for i in ids:
-            out += [i] if i >= 0 else [self.byte_ids[b] for b in word[at].encode("utf-8", "replace")]
-            at += len(self.text[i]) if i >= 0 else 1
-        return out
+        owner, ids, place = (np.concatenate(x[::-1]) for x in zip(*found))  # last pieces were found first
+        order = np.argsort(owner, kind="stable")
+        owner, ids, place = owner[order], ids[order], place[order]
+        count = np.where(ids >= 0, 1, spelled[place])
+        spread, first = np.repeat(ids, count), np.cumsum(count) - count
+        for i in np.flatnonzero(ids < 0).tolist():
+            spread[first[i] : first[i] + count[i]] = self._bytes(chr(int(codes[place[i]])))
+        return best[ends], second[ends], spread, np.bincount(owner, count, len(words)).astype(int)
+
+    def _bytes(self, character: str) -> tuple[int, ...]:
+        """The byte pieces of a character; half of a surrogate pair counts as three question marks."""
+        spelled = character.encode("utf-8", "replace")
+        return tuple(self.byte_ids[b] for b in (spelled if len(spelled) > 1 or ord(character) < 128 else spelled * 3))
 
     def n_best(self, word: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
         """The ``n`` cheapest segmentations of a word (all, if fewer) as cost and ids, cheapest first."""
@@ -160,7 +163,7 @@ class Vocabulary:
                     single |= end == i + 1
                 end += 1
             if not single:  # the character is spelled in bytes
-                ids = tuple(self.byte_ids[b] for b in word[i].encode("utf-8", "replace"))
+                ids = self._bytes(word[i])
                 step = self.byte_cost * len(ids)
                 into[i + 1].append((i, step, ids))
                 best[i + 1] = min(best[i + 1], here + step)
@@ -193,7 +196,7 @@ class Encoder:
 
     WORD = re.compile(r" *[^ \n]+|\n| +")
 
-    def __init__(self, vocabulary: Vocabulary, n: int, max_words: int = 300_000):
+    def __init__(self, vocabulary: Vocabulary, n: int, max_words: int = 250_000):
         self.vocabulary, self.n, self.max_words = vocabulary, n, max_words
         self._forget()
 
@@ -209,14 +212,14 @@ class Encoder:
         if len(self.known) > self.max_words:
             self._forget()
         split = [self.WORD.findall(" " + text) if text else [] for text in texts]
-        new = list(dict.fromkeys(w for words in split for w in words if w not in self.known))
-        if new:
-            best, second, ids = self.vocabulary.two_best(new)
-            sizes = np.array([len(i) for i in ids])
+        new = sorted(set(chain.from_iterable(split)).difference(self.known), key=len)
+        for i in range(0, len(new), 1 << 14):
+            best, second, ids, sizes = self.vocabulary.two_best(new[i : i + (1 << 14)])
             self.table.append(np.stack([best, np.minimum(second - best, NO_SECOND), self.used + np.cumsum(sizes) - sizes, sizes]))
-            self.ids.append(np.array([i for part in ids for i in part], np.int32))
+            self.ids.append(ids.astype(np.int32))
+            self.used += len(ids)
+        if new:
             self.table, self.ids = [np.hstack(self.table)], [np.concatenate(self.ids)]
-            self.used += int(sizes.sum())
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         return split
 
@@ -263,6 +266,17 @@ class Encoder:
         return out[1:]
 
 
+@lru_cache(1)
+def _vocabulary(model_path: str) -> Vocabulary:
+    return Vocabulary(model_path)
+
+
+@lru_cache(1)
+def _encoder(model_path: str, n: int) -> Encoder:
+    """A worker process goes on with what it learned in earlier tasks."""
+    return Encoder(_vocabulary(model_path), n)
+
+
 def apply_edits(ids: list[int], edits: list[dict]) -> list[int]:
     """The segmentation that ``edits`` make of the best one."""
     for edit in sorted(edits, key=lambda e: -e["at"]):
@@ -288,7 +302,7 @@ def encode(docs: DataFrame, model_path: str, n: int = 4) -> DataFrame:
     others = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("at", pa.int32()), ("old", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary(model_path), n)
+        encoder = _encoder(model_path, n)
         for batch in slices(batches, "text"):
             found = encoder.encode(batch.column("text").to_pylist())
             offsets = np.cumsum([0, *[len(ids) for ids, _, _ in found]]).astype(np.int32)
@@ -307,7 +321,7 @@ def decode(pieces: DataFrame, model_path: str) -> DataFrame:
     pieces = pieces.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = Vocabulary(model_path)
+        v = _vocabulary(model_path)
         for batch in batches:
             lists = batch.column("ids")
             texts = []
