@@ -349,3 +349,11 @@ RANKING_OF_DUMP_SQL = "SELECT title, rank FROM (" + RANK_STEPS_OF_DUMP_SQL + ")
 TOP_RANKED_OF_DUMP_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY rank DESC, title) AS INTEGER) AS pos, title, rank
 FROM (""" + RANKING_OF_DUMP_SQL + """) ORDER BY rank DESC, title LIMIT 100"""
+
+SAVED_GRAPH_OF_DUMP_SQL = "WITH " + DUMP_PAGES_SQL + """
+SELECT title, links, 1.0::DOUBLE / (SELECT count(*) FROM records) AS rank FROM pages"""
+
+NAMESPACE_RANKS_OF_DUMP_SQL = """
+SELECT coalesce(nullif(regexp_extract(title, '^(Category|Template|File|Help):', 1), ''), 'main') AS namespace,
+       count(*)::BIGINT AS pages, sum(rank) AS rank_total
+FROM (""" + RANKING_OF_DUMP_SQL + """) GROUP BY 1"""

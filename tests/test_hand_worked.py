@@ -160,3 +160,19 @@ def test_reports_parse_the_dump_once(spark, data_dir):
     plan = dump_reports.profile_of_dump(spark, os.path.join(data_dir, "sf0.001"))
     text = plan._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Relation [") == 1  # the line counts; link statistics read the saved page graph
+
+
+def test_settled_ranks(spark, scratch):
+    from linkrank.plans.dump_reports import settled_ranking_of_dump
+
+    lines = [(i, "f", None, t) for i, t in enumerate(FIVE_PAGES)]
+    table = spark.createDataFrame(lines, "line_id long, file_path string, file_time timestamp, value string")
+    table.write.parquet(os.path.join(scratch, "dump_lines.parquet"))
+    rows = settled_ranking_of_dump(spark, scratch).collect()
+    assert len({r.steps for r in rows}) == 1 and rows[0].steps > 10
+    assert all(math.isclose(r.rank_ten, EXPECTED[r.title][4], rel_tol=1e-9) for r in rows)
+    rank = {r.title: r.rank for r in rows}
+    for title, inbound in {
+        "A": rank["C"] / 3 + rank["E"], "B": rank["A"] / 2, "C": rank["A"] / 4 + rank["B"] + rank["C"] / 3, "E": 0.0,
+    }.items():
+        assert math.isclose(rank[title], 0.15 + 0.85 * inbound, rel_tol=2e-4)
