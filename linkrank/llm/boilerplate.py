@@ -35,12 +35,16 @@ def shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 12, lg_k
         .agg(F.count("source").alias("exact"))
     )
     checked = near.join(counted, "line").filter(F.col("exact") >= min_sites)
-    return wide.filter(F.col("sites") > min_sites + margin).select("line", "first").union(checked.select("line", "first"))
+    return wide.filter(F.col("sites") > min_sites + margin).select("line", "first").union(
+        checked.select("line", "first")
+    )
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     line = F.explode(F.filter(F.split("text", "\n"), lambda x: F.length(x) >= min_chars))
-    return docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("key"), F.col("source").cast("string"), line.alias("l")).withColumn("line", F.xxhash64("l")).drop("l")
+    return docs.select(
+        "doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("key"), F.col("source").cast("string"), line.alias("l")
+    ).withColumn("line", F.xxhash64("l")).drop("l")
 
 
 def remove_shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 12) -> DataFrame:

@@ -44,7 +44,7 @@ def search_tile(queries, floors, candidates, k: int, axes: dict, leading: int =
         exact = np.concatenate([
             np.einsum("ij,ij->i", queries[near_q[i : i + (1 << 16)]], candidates[near_c[i : i + (1 << 16)]])
             for i in range(0, len(near_q), 1 << 16)
-        ] or [score[:0]])
+        ] or [score[:0]])
         q, c, score = np.concatenate([q, near_q]), np.concatenate([c, near_c]), np.concatenate([score, exact])
         best = np.lexsort((c, -score, q))
         q, c, score = q[best], c[best], score[best]
@@ -81,10 +81,18 @@ def top_products(
 
     def search(keys: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         if not (left.num_rows and right.num_rows):
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+            return pa.table(
+                {
+                    "query_id": pa.array([], pa.int64()),
+                    "vec_id": pa.array([], pa.int64()),
+                    "score": pa.array([], pa.float64()),
+                }
+            )
         right = right.sort_by("vec_id")
         ids, others = left.column("vec_id").to_numpy(), right.column("vec_id").to_numpy()
-        q, c, score = search_tile(matrix(left.column("vector")), left.column("least").to_numpy(), matrix(right.column("vector")), k, axes)
+        q, c, score = search_tile(
+            matrix(left.column("vector")), left.column("least").to_numpy(), matrix(right.column("vector")), k, axes
+        )
         other = ids[q] != others[c]
         return pa.table({"query_id": ids[q[other]], "vec_id": others[c[other]], "score": score[other]})
 

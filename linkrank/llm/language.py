@@ -86,7 +86,9 @@ def _cluster(x: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
         centroids = np.vstack([centroids, x[far]])
     for _ in range(rounds):
         nearest = (x @ centroids.T).argmax(axis=1)
-        centroids = np.vstack([x[nearest == k].mean(axis=0) if (nearest == k).any() else c for k, c in enumerate(centroids)])
+        centroids = np.vstack(
+            [x[nearest == k].mean(axis=0) if (nearest == k).any() else c for k, c in enumerate(centroids)]
+        )
         centroids = _unit(centroids)
     return (x @ centroids.T).argmax(axis=1)
 
@@ -99,7 +101,9 @@ def fit(labelled: DataFrame, max_texts: int = 2000, clusters: int = 4, slack: fl
     ``slack`` times the lowest cosine that the sample of its language shows.
     """
     rows = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_texts).collect()}
+    sizes = {
+        r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_texts).collect()
+    }
     if not sizes:
         return LanguageModel([], *[np.zeros(0)] * 4)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, max_texts / len(sizes) / n))])
@@ -108,13 +112,20 @@ def fit(labelled: DataFrame, max_texts: int = 2000, clusters: int = 4, slack: fl
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             counts = np.minimum(ngram_counts(batch.column("text").to_pylist()), 65535).astype("<u2")
-            yield pa.record_batch([batch.column("lang").cast(pa.string()), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
+            yield pa.record_batch(
+                [batch.column("lang").cast(pa.string()), pa.array([c.tobytes() for c in counts], pa.binary())],
+                ["lang", "counts"],
+            )
 
     found = sorted(map(tuple, sample.limit(max_texts).mapInArrow(count, "lang string, counts binary").collect()))
     counts = np.frombuffer(b"".join(c for _, c in found), "<u2").reshape(-1, PLACES)
     lettered = counts.any(axis=1)
     counts, labels = counts[lettered], np.array([lang for lang, _ in found], object)[lettered]
-    model = LanguageModel(sorted(set(labels)), *[np.zeros(0)] * 3, np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1)
+    model = LanguageModel(
+        sorted(set(labels)),
+        *[np.zeros(0)] * 3,
+        np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1,
+    )
     vectors = model.vectors(counts)
     language, floor, centroids = [], [], []
     for i, lang in enumerate(model.languages):
@@ -125,7 +136,9 @@ def fit(labelled: DataFrame, max_texts: int = 2000, clusters: int = 4, slack: fl
             centroids.append(_unit(own[nearest == k].mean(axis=0, keepdims=True))[0])
         cosines = (own @ np.vstack(centroids[-len(np.unique(nearest)) :]).T).max(axis=1)
         floor += [slack * cosines.min()] * len(np.unique(nearest))
-    model.language, model.floor, model.centroids = np.array(language, int), np.array(floor), np.vstack(centroids or [model.idf[:0]])
+    model.language, model.floor, model.centroids = np.array(language, int), np.array(floor), np.vstack(
+        centroids or [model.idf[:0]]
+    )
     return model
 
 

@@ -135,7 +135,9 @@ class _Packer:
 
     def flush(self) -> pa.RecordBatch:
         names = [x.split()[0] for x in SCHEMA.split(", ")]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+        kinds = [
+            pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()
+        ]
         columns = zip(*self.rows) if self.rows else [[]] * len(names)
         out = pa.record_batch([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
         self.rows = []

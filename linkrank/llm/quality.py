@@ -55,16 +55,20 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     _, one = np.unique(mix(hashes + line.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
     distinct = np.bincount(line[one], minlength=len(rows))
     filled = np.flatnonzero(length > 0)
-    content = mix(span_hashes(buf, starts[filled], ends[filled]) + rows[filled].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    content = mix(
+        span_hashes(buf, starts[filled], ends[filled]) + rows[filled].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    )
     _, same, times = np.unique(content, return_inverse=True, return_counts=True)
     repeated = np.zeros(len(rows))
     repeated[filled] = times[same] > 1
 
     own = np.column_stack([
         np.log1p(length) / 8, share[_UPPER] / np.maximum(letters, 1e-3), share[_DIGIT], share[_SYMBOL] * 4, share[_PLAIN],
-        np.minimum(length / np.maximum(words, 1), 40) / 10, distinct / np.maximum(words, 1), np.log1p(words - distinct) / 4,
+        np.minimum(
+            length / np.maximum(words, 1), 40
+        ) / 10, distinct / np.maximum(words, 1), np.log1p(words - distinct) / 4,
         repeated, length == 0, doubled / np.maximum(words, 1), share[_SYMBOL] > 0, share[_UPPER] > 0.5 * letters,
-    ])
+    ])
     before, after = np.zeros_like(own), np.zeros_like(own)
     before[1:] = own[:-1] * (rows[1:] == rows[:-1])[:, None]
     after[:-1] = own[1:] * (rows[1:] == rows[:-1])[:, None]
@@ -131,7 +135,9 @@ def fit(labelled: DataFrame, max_texts: int = 4000, rounds: int = 200, shrink: f
     The fit uses at most ``max_texts`` texts, those with the smallest hashes.  Rows with a null label are ignored; a null
     text is an empty one.
     """
-    sample = labelled.filter("label in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int"))
+    sample = labelled.filter("label in (0, 1)").select(
+        F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int")
+    )
     sample = sample.withColumn("order", F.xxhash64("text")).orderBy("order", "label").limit(max_texts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +158,9 @@ def fit(labelled: DataFrame, max_texts: int = 4000, rounds: int = 200, shrink: f
     # Both labels count alike, however rare one of them is.
     share = np.bincount([label for label, _ in found], minlength=2) / len(found)
     weight = 0.5 / np.maximum(share, 1e-9)[labels]
-    seen = np.array([[weight[1:][(labels[1:] == b) & together & (labels[:-1] == a)].sum() for b in (0, 1)] for a in (0, 1)])
+    seen = np.array(
+        [[weight[1:][(labels[1:] == b) & together & (labels[:-1] == a)].sum() for b in (0, 1)] for a in (0, 1)]
+    )
     params, mean, square = np.zeros(width + 4), np.zeros(width + 4), np.zeros(width + 4)
     for i in range(1, rounds + 1):
         good, pairs = chain_marginals(x @ params[:width], rows, params[width:].reshape(2, 2), weight)
@@ -171,6 +179,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.record_batch([*batch.columns, pa.array(model.score(batch.column("text")))], [*batch.schema.names, "score"])
+            yield pa.record_batch(
+                [*batch.columns, pa.array(model.score(batch.column("text")))], [*batch.schema.names, "score"]
+            )
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("score", DoubleType())]))

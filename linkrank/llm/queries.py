@@ -84,7 +84,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load_table(spark, tables_dir, "documents")
     labels = load_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = F.coalesce(_part(5) == 0, F.lit(False))
-    model = quality.fit(docs.select("doc_id", "text").join(quality.sample_labels(labels.filter(_part(5) != 0)), "doc_id"))
+    model = quality.fit(
+        docs.select("doc_id", "text").join(quality.sample_labels(labels.filter(_part(5) != 0)), "doc_id")
+    )
     found = quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
 

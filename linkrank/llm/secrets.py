@@ -28,8 +28,16 @@ SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
     """Spans of the pattern's matches, in code points; ``keep(text, pattern)`` says for each match whether it counts."""
-    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, m: F.struct(gap.alias("gap"), m.alias("match")))
-    parts = F.zip_with(parts, keep(text, pattern), lambda p, k: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("size"), k.alias("keep")))
+    parts = F.zip_with(
+        F.split(text, pattern, -1),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda gap, m: F.struct(gap.alias("gap"), m.alias("match")),
+    )
+    parts = F.zip_with(
+        parts,
+        keep(text, pattern),
+        lambda p, k: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("size"), k.alias("keep")),
+    )
     none = F.lit(None).cast(SPANS)
     walked = F.aggregate(
         parts,
@@ -47,7 +55,7 @@ def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
                 ).cast(SPANS),
             ).otherwise(seen["spans"]).alias("spans"),
         ),
-    )["spans"]
+    )["spans"]
     return F.coalesce(F.when(text.rlike(pattern), walked).otherwise(none), F.array().cast(SPANS))
 
 
@@ -104,11 +112,16 @@ def ordinary_strings(docs: DataFrame) -> DataFrame:
     for pattern, _, _ in PATTERNS.values():
         plain = F.regexp_replace(plain, pattern, " ")
     words = F.regexp_extract_all(plain, F.lit("[A-Za-z][A-Za-z0-9_-]{2,}"), F.lit(0))
+    lower = F.lower("word")
     forms = F.array(
-        F.lower("word"), F.upper("word"), F.concat(F.lower("word"), F.initcap("word")), F.concat_ws("_", F.lower("word"), F.lower("word")),
-        F.concat_ws("-", F.lower("word"), F.lower("word")), F.concat_ws("/", F.lower("word"), F.lower("word")),
-    )
-    return docs.select(F.explode(words).alias("word")).select(F.explode(forms).alias("text"), F.lit(False).alias("random"))
+        lower,
+        F.upper("word"),
+        F.concat(lower, F.initcap("word")),
+        *[F.concat_ws(mark, lower, lower) for mark in "_-/"],
+    )
+    return docs.select(F.explode(words).alias("word")).select(
+        F.explode(forms).alias("text"), F.lit(False).alias("random")
+    )
 
 
 def fit_to_corpus(docs: DataFrame, max_texts: int = 200) -> list[float]:
@@ -128,11 +141,21 @@ def find_secrets(docs: DataFrame, table: list[float], least_ratio: float = 12.0)
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     ratios = F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>")
-    by_pattern = [_spans(text, p, i, _long_enough(group, least)) for i, (p, group, least) in enumerate(PATTERNS.values())]
-    by_model = _spans(text, RUN, len(PATTERNS), lambda text, pattern: F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: log_ratio(m, ratios) >= least_ratio))
+    by_pattern = [
+        _spans(text, p, i, _long_enough(group, least)) for i, (p, group, least) in enumerate(PATTERNS.values())
+    ]
+    by_model = _spans(
+        text,
+        RUN,
+        len(PATTERNS),
+        lambda text, pattern: F.transform(
+            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: log_ratio(m, ratios) >= least_ratio
+        ),
+    )
     found = docs.withColumn("spans", F.concat(*by_pattern).cast(SPANS)).withColumn("_random", by_model)
-    free = F.filter("_random", lambda r: ~F.exists("spans", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
+    free = F.filter(
+        "_random", lambda r: ~F.exists("spans", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"]))
+    )
     return found.withColumn("spans", F.array_sort(F.concat("spans", free))).drop("_random")
 
 
@@ -151,9 +174,14 @@ def mask_secrets(found: DataFrame) -> DataFrame:
             F.greatest(seen["at"], s["end"]).alias("at"),
             F.when(s["start"] < seen["at"], seen["parts"]).otherwise(F.concat(
                 seen["parts"],
-                F.array(F.substring(F.col("text"), seen["at"].cast("int") + 1, (s["start"] - seen["at"]).cast("int")), F.lit(MASK)),
+                F.array(
+                    F.substring(F.col("text"), seen["at"].cast("int") + 1, (s["start"] - seen["at"]).cast("int")),
+                    F.lit(MASK),
+                ),
             )).alias("parts"),
         ),
-        lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substring(F.col("text"), seen["at"].cast("int") + 1, F.length("text"))),
-    )
+        lambda seen: F.concat(
+            F.array_join(seen["parts"], ""), F.substring(F.col("text"), seen["at"].cast("int") + 1, F.length("text"))
+        ),
+    )
     return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).drop("spans")

@@ -84,7 +84,14 @@ class _Tree:
             cuts = np.arange(0, len(bits), FANOUT)
             bits = np.bitwise_or.reduceat(bits, cuts)
             _, count, low, high = self.levels[-1]
-            self.levels.append((bits, np.minimum.reduceat(count, cuts), np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts)))
+            self.levels.append(
+                (
+                    bits,
+                    np.minimum.reduceat(count, cuts),
+                    np.minimum.reduceat(low, cuts),
+                    np.maximum.reduceat(high, cuts),
+                )
+            )
 
 
 def _may_link(a: tuple, b: tuple, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
@@ -113,10 +120,16 @@ def link_sets(bits: list[np.ndarray], size: np.ndarray, check: Callable | None =
                 passed = np.array([check(x, y) for x, y in zip(a, b)], bool)
                 a, b = a[passed], b[passed]
             if len(a):
-                label = lowest_places(len(label), np.concatenate([np.arange(len(label)), a]), np.concatenate([label, b]))
+                label = lowest_places(
+                    len(label), np.concatenate([np.arange(len(label)), a]), np.concatenate([label, b])
+                )
 
     length = np.array([len(b) for b in bits])
-    trees = {n: _Tree(at := np.flatnonzero(length == n), np.stack([bits[i] for i in at]), size[at]) for n in np.unique(length).tolist()}
+    trees = {
+        n: _Tree(
+            at := np.flatnonzero(length == n), np.stack([bits[i] for i in at]), size[at]
+        ) for n in np.unique(length).tolist()
+    }
     for n, tree in trees.items():
         pairs = [(tree, tree)]
         if 2 * n in trees:  # sizes of similar sets differ by less than a factor of two
@@ -211,7 +224,10 @@ def _scan(n: int, keep: int = 50_000):
             parts = np.split(shingle, np.cumsum(size)[:-1])
             bits = [bitmap(p).tobytes() if fresh and len(p) else None for p, fresh in zip(parts, new)]
             empty = pa.nulls(batch.num_rows, pa.int64())
-            yield pa.record_batch([batch.column("doc_id"), pa.array(size), pa.array(key), pa.array(bits, pa.binary()), empty, empty], names)
+            yield pa.record_batch(
+                [batch.column("doc_id"), pa.array(size), pa.array(key), pa.array(bits, pa.binary()), empty, empty],
+                names,
+            )
             found, repeats = np.unique(shingle[new[row]], return_counts=True)
             docs += int(new.sum())
             counted, places = np.unique(np.concatenate([counted, found[repeats > 1]]), return_inverse=True)
@@ -221,7 +237,10 @@ def _scan(n: int, keep: int = 50_000):
                 counted, times = counted[best], times[best]
         often = times >= max(3, docs // 1000)
         none = pa.nulls(int(often.sum()), pa.int64())
-        yield pa.record_batch([none, none, none, pa.nulls(len(none), pa.binary()), pa.array(counted[often]), pa.array(times[often])], names)
+        yield pa.record_batch(
+            [none, none, none, pa.nulls(len(none), pa.binary()), pa.array(counted[often]), pa.array(times[often])],
+            names,
+        )
 
     return run
 
@@ -233,7 +252,9 @@ def _prefixes(n: int, last: np.ndarray, percent: int):
         for batch in slices(batches, "text"):
             row, shingle = shingle_sets(batch.column("text"), n)
             size, key = _set_keys(row, shingle, batch.num_rows)
-            late = last[np.minimum(np.searchsorted(last, shingle), len(last) - 1)] == shingle if len(last) else np.zeros(len(shingle), bool)
+            late = last[
+                np.minimum(np.searchsorted(last, shingle), len(last) - 1)
+            ] == shingle if len(last) else np.zeros(len(shingle), bool)
             order = np.lexsort((shingle, late, row))
             row, shingle = row[order], shingle[order]
             place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
@@ -260,7 +281,14 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows(group, keys, other) -> pa.RecordBatch:
         none = pa.nulls(len(keys), pa.int64())
-        return pa.record_batch([none if group is None else pa.array(group), pa.array(keys), none if other is None else pa.array(np.full(len(keys), other))], ["grp", "key", "other"])
+        return pa.record_batch(
+            [
+                none if group is None else pa.array(group),
+                pa.array(keys),
+                none if other is None else pa.array(np.full(len(keys), other)),
+            ],
+            ["grp", "key", "other"],
+        )
 
     for batch in batches:
         if len(seen) > 1_000_000:
@@ -270,7 +298,9 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         cuts = _cuts(values)
         # Nearly all shingles belong to one set: only runs of several rows, and the first and last, need a look.
-        runs = np.flatnonzero((np.diff(cuts) > 1) | (np.arange(len(cuts) - 1) == 0) | (np.arange(len(cuts) - 1) == len(cuts) - 2))
+        runs = np.flatnonzero(
+            (np.diff(cuts) > 1) | (np.arange(len(cuts) - 1) == 0) | (np.arange(len(cuts) - 1) == len(cuts) - 2)
+        )
         out = []
         for r in runs.tolist():
             own = np.unique(keys[cuts[r] : cuts[r + 1]])
@@ -338,26 +368,38 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     unless all are null.  Other columns are ignored.  Equal sets are recognised by a 64-bit hash.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    scanned = reliable_checkpoint(docs.mapInArrow(_scan(n), "doc_id long, size long, key long, bits binary, shingle long, times long"))
+    scanned = reliable_checkpoint(
+        docs.mapInArrow(_scan(n), "doc_id long, size long, key long, bits binary, shingle long, times long")
+    )
     common = scanned.filter("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
-    last = np.sort(np.array([r["shingle"] for r in common.orderBy(F.desc("times"), "shingle").limit(50_000).collect()], np.int64))
+    last = np.sort(
+        np.array([r["shingle"] for r in common.orderBy(F.desc("times"), "shingle").limit(50_000).collect()], np.int64)
+    )
     rows = scanned.filter("shingle is null").select("doc_id", "size", "key")
     # One bitmap for each distinct set.
-    nodes = scanned.filter("bits is not null").groupBy("key").agg(F.first("size").alias("size"), F.first("bits").alias("bits"), F.min("doc_id").alias("doc_id"))
+    nodes = scanned.filter("bits is not null").groupBy("key").agg(
+        F.first("size").alias("size"), F.first("bits").alias("bits"), F.min("doc_id").alias("doc_id")
+    )
 
     prefixes = docs.mapInArrow(_prefixes(n, last, percent), "shingle long, key long")
-    shared = prefixes.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_shared, "grp long, key long, other long")
+    shared = prefixes.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(
+        _shared, "grp long, key long, other long"
+    )
     shared = reliable_checkpoint(shared)
     groups = shared.filter("grp is not null").select("grp", "key").distinct().join(nodes.drop("doc_id"), "key")
     may = groups.repartition("grp").sortWithinPartitions("grp").mapInArrow(_candidates(percent), "a long, b long")
     whole = shared.filter("other is not null").select(F.col("key").alias("a"), F.col("other").alias("b"))
-    clusters = connected_components(may.union(whole)).select(F.col("node").alias("key"), F.col("component").alias("cluster"))
+    clusters = connected_components(may.union(whole)).select(
+        F.col("node").alias("key"), F.col("component").alias("cluster")
+    )
 
     links = _links(docs, clusters.join(nodes.drop("bits"), "key"), n, percent)
     joined = rows.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
     named = F.coalesce("component", "key")
     least = joined.filter("size > 0").groupBy(named.alias("component")).agg(F.min("doc_id").alias("component_id"))
-    alone = joined.filter("size = 0").select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    alone = joined.filter("size = 0").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id")
+    )
     found = joined.filter("size > 0").withColumn("component", named).join(least, "component")
     return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id").union(alone)
 
@@ -376,11 +418,15 @@ def _links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFra
             own = np.flatnonzero(key == batch.column("key").to_numpy())
             packed = [s.tobytes() for s in np.split(shingle, np.cumsum(size)[:-1])]
             columns = [batch.column(c).take(pa.array(own)) for c in ("key", "cluster", "parts")]
-            yield pa.record_batch([*columns, pa.array([packed[i] for i in own], pa.binary())], ["key", "cluster", "parts", "shingles"])
+            yield pa.record_batch(
+                [*columns, pa.array([packed[i] for i in own], pa.binary())], ["key", "cluster", "parts", "shingles"]
+            )
 
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("size") / MAX_SHINGLES).cast("int").alias("parts"))
     wanted = reliable_checkpoint(members.join(parts, "cluster").select("doc_id", "key", "cluster", "parts"))
-    sets = docs.join(wanted, "doc_id").select("key", "cluster", "parts", "text").mapInArrow(fetch, "key long, cluster long, parts int, shingles binary")
+    sets = docs.join(wanted, "doc_id").select("key", "cluster", "parts", "text").mapInArrow(
+        fetch, "key long, cluster long, parts int, shingles binary"
+    )
     part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     large = wanted.filter("parts > 1")
     if not large.limit(1).count():
@@ -392,7 +438,9 @@ def _links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFra
     guides = large.groupBy("cluster").agg(F.min("key").alias("low"), F.max("key").alias("high"))
     guides = guides.select(F.explode(F.array("low", "high")).alias("key"))
     visits = spread.join(guides, "key", "left_semi").withColumn("part", everywhere)
-    first = sets.union(visits).dropDuplicates(["key", "part"]).groupBy("cluster", "part").applyInArrow(_compare(percent), "a long, b long")
+    first = sets.union(visits).dropDuplicates(["key", "part"]).groupBy("cluster", "part").applyInArrow(
+        _compare(percent), "a long, b long"
+    )
     first = reliable_checkpoint(first)
     found = connected_components(first).withColumnRenamed("node", "key").join(large.select("key", "cluster"), "key")
     sizes = found.groupBy("cluster", "component").count()

@@ -31,7 +31,9 @@ def _rest(x: np.ndarray, at: int) -> np.ndarray:
     return np.linalg.norm(x[:, at:], axis=1)
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, axes: dict, threshold: float, stops=(8, 24)) -> tuple[np.ndarray, np.ndarray]:
+def linked_pairs(
+    a: np.ndarray, b: np.ndarray, axes: dict, threshold: float, stops=(8, 24)
+) -> tuple[np.ndarray, np.ndarray]:
     """Places in ``a`` and ``b`` of all pairs with a cosine of at least ``threshold``."""
     size_a, size_b = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
     turned_a, turned_b = rotate(a / size_a[:, None], axes), rotate(b / size_b[:, None], axes)
@@ -77,7 +79,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, tile_rows: int = 2
 
     group = F.struct(F.size("embedding").alias("size"), F.col("label"))
     points = classes.withColumn("group", F.xxhash64(group)).select("group", "id", "copies", "embedding")
-    points = points.mapInArrow(grid, "group long, id long, copies long, embedding array<double>, " + ", ".join(f"{c} int" for c in _TILE[1:-1]))
+    points = points.mapInArrow(
+        grid, "group long, id long, copies long, embedding array<double>, " + ", ".join(f"{c} int" for c in _TILE[1:-1])
+    )
     cell = _TILE[:-1]
     parts = reliable_checkpoint(points.groupBy(*cell).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("parts")))
     points = points.join(parts, cell).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
@@ -87,8 +91,15 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, tile_rows: int = 2
     near = parts
     for i in range(GRID):
         near = near.withColumnRenamed(f"cell{i}", f"other{i}")
-    near = near.withColumnRenamed("parts", "other_parts").withColumn("offset", F.explode(F.array(*[F.array(*map(F.lit, o)) for o in offsets])))
-    near = near.select("group", "other_parts", *[(F.col(f"other{i}") - F.col("offset")[i]).alias(f"cell{i}") for i in range(GRID)], *[f"other{i}" for i in range(GRID)])
+    near = near.withColumnRenamed("parts", "other_parts").withColumn(
+        "offset", F.explode(F.array(*[F.array(*map(F.lit, o)) for o in offsets]))
+    )
+    near = near.select(
+        "group",
+        "other_parts",
+        *[(F.col(f"other{i}") - F.col("offset")[i]).alias(f"cell{i}") for i in range(GRID)],
+        *[f"other{i}" for i in range(GRID)],
+    )
     pairs = near.join(parts, cell)
     same = F.lit(True)
     for i in range(GRID):
@@ -96,12 +107,16 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, tile_rows: int = 2
     pairs = (
         pairs.withColumn("same", same)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("other", F.explode(F.sequence(F.when(F.col("same"), F.col("part")).otherwise(0), F.col("other_parts") - 1)))
+        .withColumn(
+            "other", F.explode(F.sequence(F.when(F.col("same"), F.col("part")).otherwise(0), F.col("other_parts") - 1))
+        )
         .withColumn("pair", F.xxhash64(*cell, "part", *[f"other{i}" for i in range(GRID)], "other"))
         .withColumn("self", F.col("same") & (F.col("part") == F.col("other")))
     )
     sides = pairs.select("pair", F.lit(0).alias("side"), "self", *_TILE).union(
-        pairs.filter("not self").select("pair", F.lit(1), "self", "group", *[F.col(f"other{i}") for i in range(GRID)], "other")
+        pairs.filter("not self").select(
+            "pair", F.lit(1), "self", "group", *[F.col(f"other{i}") for i in range(GRID)], "other"
+        )
     )
 
     def compare(table: pa.Table) -> pa.Table:
@@ -117,15 +132,21 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, tile_rows: int = 2
         low, linked = lowest_places(len(ids), i, j), links > 0
         return pa.table({"id": ids[linked], "to": ids[low[linked]], "links": links[linked].astype(np.int64)})
 
-    found = reliable_checkpoint(points.join(sides, _TILE).groupBy("pair").applyInArrow(compare, "id long, to long, links long"))
+    found = reliable_checkpoint(
+        points.join(sides, _TILE).groupBy("pair").applyInArrow(compare, "id long, to long, links long")
+    )
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("to").alias("b")))
     members = components.join(classes.select(F.col("id").alias("node"), "least"), "node")
     named = members.groupBy("component").agg(F.min("least").alias("component_id"))
     components = components.join(named, "component").select(F.col("node").alias("id"), "component_id")
     classes = classes.join(links, "id", "left").join(components, "id", "left")
-    known = classes.select("label", "embedding", "copies", "links", F.coalesce("component_id", "least").alias("component_id"))
-    alone = rows.filter(~filled | F.col("vec_id").isNull()).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    known = classes.select(
+        "label", "embedding", "copies", "links", F.coalesce("component_id", "least").alias("component_id")
+    )
+    alone = rows.filter(~filled | F.col("vec_id").isNull()).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
+    )
     linked = taking.join(known, ["label", "embedding"]).select(
         "vec_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"
     )

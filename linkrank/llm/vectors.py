@@ -30,7 +30,11 @@ def principal_axes(vectors: DataFrame, column: str, max_rows: int = 4096) -> dic
     by_size: dict[int, list] = {}
     for (vector,) in rows:
         by_size.setdefault(len(vector), []).append(vector)
-    return {size: np.linalg.eigh(np.transpose(x := np.array(found, float)) @ x)[1][:, ::-1] for size, found in by_size.items()}
+    axes = {}
+    for size, found in by_size.items():
+        x = np.array(found, float)
+        axes[size] = np.linalg.eigh(x.T @ x)[1][:, ::-1]
+    return axes
 
 
 def rotate(x: np.ndarray, axes: dict[int, np.ndarray]) -> np.ndarray:

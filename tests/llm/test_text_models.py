@@ -11,7 +11,9 @@ import pytest
 
 from linkrank.llm import language, packing, pieces, quality
 
-ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "été 日本 🙂 ▁x"), (4, "été 日本 🙂 ▁x"), (None, "null id"), (5, "ab " * 60_000)]
+ODD = [
+    (1, None), (2, ""), (3, " \n\t "), (4, "été 日本 🙂 ▁x"), (4, "été 日本 🙂 ▁x"), (None, "null id"), (5, "ab " * 60_000)
+]
 
 
 def _odd(spark):
@@ -102,7 +104,9 @@ def test_marginals_equal_a_sum_over_all_labels():
         weights = {}
         for code in range(2 ** len(at)):
             labels = [code >> k & 1 for k in range(len(at))]
-            total = sum((y - 0.5) * score[i] for y, i in zip(labels, at)) + sum(steps[a, b] for a, b in zip(labels, labels[1:]))
+            total = sum((y - 0.5) * score[i] for y, i in zip(labels, at)) + sum(
+                steps[a, b] for a, b in zip(labels, labels[1:])
+            )
             weights[tuple(labels)] = np.exp(total)
         for labels, w in weights.items():
             p = w / sum(weights.values())
@@ -133,7 +137,9 @@ def test_packing_keeps_every_token_once(spark):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     r = random.Random(3)
-    texts = [_made_up("abcdefgh", r.choice([1, 20, 100, 700]), i) for i in range(150)] + ["<|endoftext|>", None, "", "x" * 9000]
+    texts = [_made_up("abcdefgh", r.choice([1, 20, 100, 700]), i) for i in range(150)] + [
+        "<|endoftext|>", None, "", "x" * 9000
+    ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = packing.pack_documents(docs, path).collect()
     by_doc, by_sequence = {}, {}
