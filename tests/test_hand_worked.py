@@ -44,7 +44,7 @@ def test_shares_and_sums(five):
     assert shares == [
         ("A", "B", 0.05), ("A", "B", 0.05), ("A", "C", 0.05), ("A", "Missing", 0.05), ("B", "C", 0.2),
         ("C", "A", third), ("C", "C", third), ("C", "D", third), ("E", "A", 0.2),
-    ]
+    ]
     sums = rk.inbound_rank(rk.rank_shares(five))
     expected = {"A": 0.2 + third, "B": 0.1, "C": 0.25 + third, "D": third, "Missing": 0.05}
     got = dict(sums.collect())
@@ -63,7 +63,7 @@ def test_link_statistics(five):
     assert profile == {
         "pages": 5, "links": 9, "links_to_missing": 1, "repeated_links": 1, "self_links": 1,
         "pages_without_links": 1, "pages_not_linked_to": 1,
-    }
+    }
 
 
 @pytest.mark.parametrize("partitions", [2, 7])
@@ -87,7 +87,7 @@ def test_only_rows_that_read_back_are_saved(spark, scratch):
     rows = [
         ("Good", ["a", "", "b"], 0.5), ("Amp", ["R&", "b"], 0.5), ("Tail", ["a", ""], 0.5), ("x<#y", [], 0.5),
         ("None", [], None), ("NaN", ["a"], float("nan")), ("Sep", ["a&&b"], 1.0), ("x<", ["#a"], 1.0), ("End", ["a&"], 1.0),
-    ]
+    ]
     out = os.path.join(scratch, "state")
     graph = spark.createDataFrame(rows, "title string, links array<string>, rank double")
     write_graph_state(graph, out)
@@ -174,5 +174,5 @@ def test_settled_ranks(spark, scratch):
     rank = {r.title: r.rank for r in rows}
     for title, inbound in {
         "A": rank["C"] / 3 + rank["E"], "B": rank["A"] / 2, "C": rank["A"] / 4 + rank["B"] + rank["C"] / 3, "E": 0.0,
-    }.items():
+    }.items():
         assert math.isclose(rank[title], 0.15 + 0.85 * inbound, rel_tol=2e-4)
