@@ -2,14 +2,14 @@
 
 1. Of every window of ``n`` words, the five-word run with the least hash is its anchor.  A window that two documents
    share has the same anchor in both, so only windows with a shared anchor need a closer look.
-2. Anchors that the same documents share belong together.  Stretches of such windows are sent to the shard of their
-   group.
+2. Anchors that appear first in the same document form a group.  Stretches of windows with such anchors are sent to the
+   shard of their group.
 3. A shard keeps a suffix automaton of the words that its earlier documents brought.  Each document streams through it;
    where the longest match (the matching statistic) reaches ``n`` words, those words are repeated.  Only stretches that
    are new to the automaton are added, so a passage in a million documents takes the room of one.
 4. The repeated words are removed from the documents.
 
-A group of very many documents is cut into single windows, each its own shard.
+Windows whose anchor very many documents share go one by one, each to its own shard.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from linkrank.llm.words import ngram_hashes, slices, span_hashes, text_bytes, word_spans
 
 ANCHOR = 5
-#: Passages that more documents share are looked at window by window.
+#: Windows whose anchor is in more documents than this are looked at one by one.
 MAX_GROUP = 5_000
 
 
@@ -113,7 +113,9 @@ def _anchors(n: int):
             order = np.lexsort((anchor, row[first]))
             owner, anchor = row[first][order], anchor[order]
             new = np.append(True, (owner[1:] != owner[:-1]) | (anchor[1:] != anchor[:-1]))[: len(owner)]
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(owner[new])), pa.array(anchor[new])], ["doc_id", "anchor"])
+            yield pa.record_batch(
+                [batch.column("doc_id").take(pa.array(owner[new])), pa.array(anchor[new])], ["doc_id", "anchor"]
+            )
 
     return run
 
@@ -122,7 +124,7 @@ STRETCH = "grp long, doc_id long, version long, start int, words binary"
 
 
 def _stretches(n: int):
-    """Stretches of windows whose anchors belong to one group; those of large groups window by window."""
+    """Stretches of windows whose anchors belong to one group; windows with very common anchors one by one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -150,10 +152,14 @@ def _stretches(n: int):
                 if len(at):
                     cuts = np.flatnonzero((np.diff(at) > 1) | (np.diff(group) != 0))
                     for a, b in zip(np.append(0, cuts + 1).tolist(), np.append(cuts, len(at) - 1).tolist()):
-                        out.append((int(group[a]), ids[i], versions[i], at[a] - begin[i], words[at[a] : at[b] + n].tobytes()))
+                        out.append(
+                            (int(group[a]), ids[i], versions[i], at[a] - begin[i], words[at[a] : at[b] + n].tobytes())
+                        )
             columns = zip(*out) if out else [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.record_batch([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["grp", "doc_id", "version", "start", "words"])
+            yield pa.record_batch(
+                [pa.array(list(c), k) for c, k in zip(columns, kinds)], ["grp", "doc_id", "version", "start", "words"]
+            )
 
     return run
 
@@ -189,7 +195,9 @@ def _match(n: int):
                 waiting.append((packed, np.flatnonzero(match[n - 1 :] < n) + n - 1))
             columns = zip(*out) if out else [[]] * 4
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-            yield pa.record_batch([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["doc_id", "version", "start", "end"])
+            yield pa.record_batch(
+                [pa.array(list(c), k) for c, k in zip(columns, kinds)], ["doc_id", "version", "start", "end"]
+            )
 
     return run
 
@@ -205,10 +213,17 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for span in spans.as_py():
                     if span["version"] == version:
                         gone[span["start"] : span["end"]] = True
-            texts.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words).decode())
+            texts.append(
+                b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words).decode()
+            )
             removed.append(int(gone.sum()))
             count.append(len(words))
-        columns = [batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
+        columns = [
+            batch.column("doc_id"),
+            pa.array(count, pa.int64()),
+            pa.array(removed, pa.int64()),
+            pa.array(texts, pa.string()),
+        ]
         yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "text"])
 
 
@@ -221,13 +236,14 @@ def remove_repeated_passages(docs: DataFrame, n: int = 13) -> DataFrame:
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("version"))
-    anchors = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(_anchors(n), "doc_id long, anchor long")
+    anchors = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
+        _anchors(n), "doc_id long, anchor long"
+    )
     together = Window.partitionBy("anchor")
-    documents = F.count("*").over(together)
     shared = anchors.select(
-        "doc_id", "anchor", documents.alias("n"), F.bit_xor(F.xxhash64("doc_id")).over(together).alias("members")
+        "doc_id", "anchor", F.count("*").over(together).alias("n"), F.min("doc_id").over(together).alias("grp")
     ).filter("n > 1")
-    entry = F.struct("anchor", F.xxhash64("n", "members").alias("grp"), (F.col("n") > MAX_GROUP).alias("large"))
+    entry = F.struct("anchor", "grp", (F.col("n") > MAX_GROUP).alias("large"))
     shared = shared.groupBy("doc_id").agg(F.collect_list(entry).alias("shared"))
 
     placed = docs.repartition("doc_id")  # both joins read this one shuffle
@@ -235,4 +251,6 @@ def remove_repeated_passages(docs: DataFrame, n: int = 13) -> DataFrame:
     stretches = stretches.repartition("grp").sortWithinPartitions("grp", "doc_id", "version", "start")
     found = stretches.mapInArrow(_match(n), "doc_id long, version long, start int, end int")
     repeated = found.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "end")).alias("repeated"))
-    return placed.join(repeated, "doc_id", "left").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, text string")
+    return placed.join(repeated, "doc_id", "left").mapInArrow(
+        _remove, "doc_id long, n_words long, n_removed long, text string"
+    )
