@@ -41,7 +41,11 @@ class Vocabulary:
         model = SentencePieceProcessor(model_file=model_path)
         numbers = range(model.get_piece_size())
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in numbers if model.is_byte(i)}
-        normal = [i for i in numbers if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
+        normal = [
+            i for i in numbers if not (
+                model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+            )
+        ]
         normal.sort(key=lambda i: (-model.get_score(i), i))
         self.text = {i: model.id_to_piece(i).replace("▁", " ") for i in normal}
         total = math.log(sum(1 / (rank + 2.7) for rank in range(len(normal))))
@@ -196,7 +200,7 @@ class Encoder:
 
     WORD = re.compile(r" *[^ \n]+|\n| +")
 
-    def __init__(self, vocabulary: Vocabulary, n: int, max_words: int = 250_000):
+    def __init__(self, vocabulary: Vocabulary, n: int, max_words: int = 200_000):
         self.vocabulary, self.n, self.max_words = vocabulary, n, max_words
         self._forget()
 
@@ -213,9 +217,11 @@ class Encoder:
             self._forget()
         split = [self.WORD.findall(" " + text) if text else [] for text in texts]
         new = sorted(set(chain.from_iterable(split)).difference(self.known), key=len)
-        for i in range(0, len(new), 1 << 14):
-            best, second, ids, sizes = self.vocabulary.two_best(new[i : i + (1 << 14)])
-            self.table.append(np.stack([best, np.minimum(second - best, NO_SECOND), self.used + np.cumsum(sizes) - sizes, sizes]))
+        for i in range(0, len(new), 1 << 13):
+            best, second, ids, sizes = self.vocabulary.two_best(new[i : i + (1 << 13)])
+            self.table.append(
+                np.stack([best, np.minimum(second - best, NO_SECOND), self.used + np.cumsum(sizes) - sizes, sizes])
+            )
             self.ids.append(ids.astype(np.int32))
             self.used += len(ids)
         if new:
@@ -239,6 +245,8 @@ class Encoder:
     def _choices(self, word: str, at: int, length: int) -> list[tuple[int, tuple[int, ...]]]:
         """The word's segmentations, beginning with the one that is in the text's best."""
         if word not in self.ranked:
+            if len(self.ranked) > self.max_words // 10:
+                self.ranked.clear()
             best, found = tuple(self.ids[0][at : at + length].tolist()), self.vocabulary.n_best(word, self.n)
             self.ranked[word] = [(found[0][0], best), *[x for x in found if x[1] != best]][: self.n]
         return self.ranked[word]
@@ -256,7 +264,7 @@ class Encoder:
             edits = [
                 {"at": int(length[: near[k]].sum()), "old": int(length[near[k]]), "ids": list(choices[k][c][1])}
                 for k, c in enumerate(pick) if c
-            ]
+            ]
             out.append({"score": -cost / UNIT, "edits": edits})
             for k, c in enumerate(pick):
                 later = (*pick[:k], c + 1, *pick[k + 1 :])
@@ -299,15 +307,30 @@ def encode(docs: DataFrame, model_path: str, n: int = 4) -> DataFrame:
     Repeated rows give repeated results.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    others = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("at", pa.int32()), ("old", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
+    others = pa.list_(
+        pa.struct(
+            [
+                ("score", pa.float64()),
+                (
+                    "edits",
+                    pa.list_(pa.struct([("at", pa.int32()), ("old", pa.int32()), ("ids", pa.list_(pa.int32()))])),
+                ),
+            ]
+        )
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_path, n)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             found = encoder.encode(batch.column("text").to_pylist())
             offsets = np.cumsum([0, *[len(ids) for ids, _, _ in found]]).astype(np.int32)
             ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([ids for ids, _, _ in found]), pa.int32()))
-            columns = [*batch.columns, ids, pa.array([s for _, s, _ in found], pa.float64()), pa.array([o for _, _, o in found], others)]
+            columns = [
+                *batch.columns,
+                ids,
+                pa.array([s for _, s, _ in found], pa.float64()),
+                pa.array([o for _, _, o in found], others),
+            ]
             yield pa.record_batch(columns, [*batch.schema.names, "ids", "score", "others"])
 
     return docs.mapInArrow(run, _added(docs, SCHEMA))
@@ -322,7 +345,7 @@ def decode(pieces: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = _vocabulary(model_path)
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             lists = batch.column("ids")
             texts = []
             for i in range(len(lists)):
