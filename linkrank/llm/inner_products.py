@@ -21,12 +21,16 @@ from linkrank.operators.checkpoint import reliable_checkpoint
 FOUND = "query_id long, vec_id long, score double"
 
 
-def search_tile(queries, floors, candidates, k: int, axes: dict, leading: int = 16, step: int = 1024):
-    """The ``k`` best candidates of every query, as ``(query place, candidate place, score)`` arrays.
+def search_tile(
+    queries, query_ids, floors, candidates, ids, k: int, axes: dict, leading: int = 16, step: int = 1024
+):
+    """The ``k`` best other ids for every query, as ``(query place, candidate place, score)`` arrays.
 
-    ``floors`` are scores that results must reach.  Of equal scores, the candidate that comes first among those of equal
-    length wins only if its place is smaller in ``candidates``, which the caller sorts by id.
+    ``floors`` are scores that results must reach.  Candidates with the query's own id take no place, and several with
+    one id take one.  Of equal scores, the candidate with the smaller place in ``candidates`` wins; the caller sorts
+    them by id.
     """
+    repeated = len(np.unique(ids)) < len(ids)
     order = np.argsort(-np.linalg.norm(candidates, axis=1), kind="stable")
     rotated_q, rotated_c = rotate(queries, axes), rotate(candidates[order], axes)
     rest_q, rest_c = np.linalg.norm(rotated_q[:, leading:], axis=1), np.linalg.norm(rotated_c[:, leading:], axis=1)
@@ -41,16 +45,25 @@ def search_tile(queries, floors, candidates, k: int, axes: dict, leading: int =
         bound = rotated_q[live, :leading] @ rotated_c[part, :leading].T + np.outer(rest_q[live], rest_c[part])
         near_q, near_c = np.nonzero(bound + slack[live, None] >= floors[live, None])
         near_q, near_c = live[near_q], order[near_c + at]
+        other = query_ids[near_q] != ids[near_c]
+        near_q, near_c = near_q[other], near_c[other]
         exact = np.concatenate([
             np.einsum("ij,ij->i", queries[near_q[i : i + (1 << 16)]], candidates[near_c[i : i + (1 << 16)]])
             for i in range(0, len(near_q), 1 << 16)
         ] or [score[:0]])
         q, c, score = np.concatenate([q, near_q]), np.concatenate([c, near_c]), np.concatenate([score, exact])
+        if repeated:
+            best = np.lexsort((-score, ids[c], q))
+            q, c, score = q[best], c[best], score[best]
+            first = np.ones(len(q), bool)
+            first[1:] = (q[1:] != q[:-1]) | (ids[c[1:]] != ids[c[:-1]])
+            q, c, score = q[first], c[first], score[first]
         best = np.lexsort((c, -score, q))
         q, c, score = q[best], c[best], score[best]
         rank = np.arange(len(q)) - np.searchsorted(q, q)
-        floors[q[rank == k]] = np.maximum(floors[q[rank == k]], score[np.flatnonzero(rank == k) - 1])
-        keep = rank <= k  # one more than asked for: a query may meet itself
+        last = rank == k - 1
+        floors[q[last]] = np.maximum(floors[q[last]], score[last])
+        keep = rank < k
         q, c, score = q[keep], c[keep], score[keep]
     return q, c, score
 
@@ -91,10 +104,10 @@ def top_products(
         right = right.sort_by("vec_id")
         ids, others = left.column("vec_id").to_numpy(), right.column("vec_id").to_numpy()
         q, c, score = search_tile(
-            matrix(left.column("vector")), left.column("least").to_numpy(), matrix(right.column("vector")), k, axes
+            matrix(left.column("vector")), ids, left.column("least").to_numpy(), matrix(right.column("vector")), others,
+            k, axes,
         )
-        other = ids[q] != others[c]
-        return pa.table({"query_id": ids[q[other]], "vec_id": others[c[other]], "score": score[other]})
+        return pa.table({"query_id": ids[q], "vec_id": others[c], "score": score})
 
     def meet(asked: DataFrame, held: DataFrame, first: int, last: int) -> DataFrame:
         """Every block of queries with every tile from ``first`` to ``last``, each pair in one task."""
@@ -106,7 +119,7 @@ def top_products(
     everything = F.lit(float("-inf"))
     found = meet(queries.withColumn("least", everything), placed.filter("tile = 0"), 0, 0)
     if tiles > 1:
-        found = reliable_checkpoint(found)
+        found = reliable_checkpoint(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
         place = Window.partitionBy("query_id").orderBy(F.desc("score"))
         least = found.withColumn("n", F.row_number().over(place)).filter(F.col("n") == k)
         least = least.select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
