@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from linkrank.operators.checkpoint import reliable_checkpoint
 
 
-def shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 12, lg_k: int = 10) -> DataFrame:
+def shared_lines(docs: DataFrame, min_sites: int = 10, lg_k: int = 10) -> DataFrame:
     """Lines of ``docs`` (``doc_id, text, source``) on at least ``min_sites`` distinct sources: ``line long, first long``.
 
-    ``line`` is the line's hash and ``first`` the smallest id of a document that holds it.  Lines of fewer than
-    ``min_chars`` characters are left out.  A null source is no site.  ``lg_k`` is the logarithm of the sketch's size.
+    ``line`` is the line's hash and ``first`` the smallest id of a document that holds it.  Blank lines are left
+    out.  A null source is no site.  ``lg_k`` is the logarithm of the sketch's size.
     """
-    lines = _lines(docs, min_chars).select("line", "source", "doc_id")
+    lines = _lines(docs).select("line", "source", "doc_id")
     sketches = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(lg_k))).alias("sites"), F.min("doc_id").alias("first")
     )
@@ -40,23 +40,24 @@ def shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 12, lg_k
     )
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    line = F.explode(F.filter(F.split("text", "\n"), lambda x: F.length(x) >= min_chars))
+def _lines(docs: DataFrame) -> DataFrame:
+    line = F.explode(F.filter(F.split("text", "\n"), lambda x: x.rlike(r"\S")))
     return docs.select(
         "doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("key"), F.col("source").cast("string"), line.alias("l")
     ).withColumn("line", F.xxhash64("l")).drop("l")
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 12) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """Remove lines on at least ``min_sites`` sources from all documents but the first that holds them.
 
     ``docs`` has columns ``doc_id, text, source``; all columns are kept, with what is left in ``text``, and
     ``lines_removed long`` is added (replacing one of that name).  The document with the smallest id keeps the line, so
-    no text is lost altogether.  Repeated rows are treated alike.  Null and empty texts stay as they are.
+    no text is lost altogether.  Short lines count like long ones; blank lines stay.  Repeated rows are treated alike.
+    Null and empty texts stay as they are.
     """
-    shared = reliable_checkpoint(shared_lines(docs, min_sites, min_chars))
+    shared = reliable_checkpoint(shared_lines(docs, min_sites))
     hits = (
-        _lines(docs, min_chars)
+        _lines(docs)
         .join(shared, "line")
         .filter(~F.col("doc_id").eqNullSafe(F.col("first")))
         .groupBy("key")
@@ -64,7 +65,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 1
         .withColumnRenamed("key", "_key")
     )
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains("_shared", F.xxhash64(x)) | (F.length(x) < min_chars))
+    kept = F.filter(lines, lambda x: ~F.array_contains("_shared", F.xxhash64(x)))
     touched = F.col("_shared").isNotNull() & F.col("text").isNotNull()
     return (
         docs.drop("lines_removed")
