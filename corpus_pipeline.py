@@ -22,7 +22,10 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those unlike every language that the labelled documents show."""
+    """Drop documents without a letter, and those unlike every language that the labelled documents show.
+
+    If no document is labelled, all with a letter are kept.
+    """
     return language.identify(docs.select(COLUMNS), language.fit(docs)).filter("not rejected").select(COLUMNS)
 
 

@@ -68,7 +68,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine to its nearest centroid (0 to 1) and whether the text is rejected."""
         counts = ngram_counts(texts)
-        known = counts.any(axis=1) & bool(self.languages)
+        known = counts.any(axis=1)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), ~known
         cosines = self.vectors(counts) @ self.centroids.T
@@ -96,7 +96,7 @@ def _cluster(x: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
 def fit(labelled: DataFrame, max_texts: int = 2000, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
     """Fit centroids to ``labelled`` (``text, lang``).
 
-    Rows with a null text or label are ignored.  The fit uses a sample of at most ``max_texts`` texts, the same share of
+    Rows with a null text or label are ignored; if no others hold a letter, the model knows no language.  The fit uses a sample of at most ``max_texts`` texts, the same share of
     it for each language (all texts of rarer ones), chosen by a hash of the text.  A centroid accepts texts down to
     ``slack`` times the lowest cosine that the sample of its language shows.
     """
@@ -146,7 +146,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred string, score double, rejected boolean`` to ``docs``, which has a column ``text``.
 
     ``score`` is the cosine to the nearest centroid, from 0 to 1.  A null text, or one without a letter, is ``und`` with
-    score 0 and rejected.  Equal texts get equal results.  Columns of ``docs`` with the new names are replaced.
+    score 0 and rejected.  If the model knows no language, texts with a letter are ``und`` with score 0 too, but not
+    rejected.  Equal texts get equal results.  Columns of ``docs`` with the new names are replaced.
     """
     added = {"lang_pred": "string", "score": "double", "rejected": "boolean"}
     kept = docs.drop(*added)

@@ -91,7 +91,8 @@ def test_languages_are_told_apart(spark):
     odd = language.identify(_odd(spark), model).collect()
     assert len(odd) == len(ODD)
     assert all((r.lang_pred, r.score, r.rejected) == ("und", 0.0, True) for r in odd if not (r.text or "").strip())
-    assert language.identify(_odd(spark), language.fit(docs.limit(0))).filter("lang_pred != 'und'").count() == 0
+    unlabelled = language.identify(_odd(spark), language.fit(docs.limit(0))).collect()
+    assert all((r.lang_pred, r.score, r.rejected) == ("und", 0.0, not (r.text or "").strip()) for r in unlabelled)
 
 
 def test_marginals_equal_a_sum_over_all_labels():
