@@ -33,7 +33,7 @@ SCHEMA = (
 
 
 class ByteBpe:
-    """Token ids of a byte-level BPE ``tokenizer.json``, special tokens' strings read as ordinary text.
+    """Token ids of a byte-level BPE ``tokenizer.json``; the strings of special tokens get those tokens' ids.
 
     The vocabulary runs in the faster of two installed engines.  Texts with white-space runs too long for its pattern
     matcher go to the other, which gives the same ids.
@@ -49,19 +49,18 @@ class ByteBpe:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         to_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        special = {t["content"] for t in spec["added_tokens"]}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(map(to_byte.get, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
-        self.fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
         try:
-            return self.fast.encode_to_numpy(text, disallowed_special=())
+            return self.fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
             if self.slow is None:
                 from tokenizers import Tokenizer
 
                 self.slow = Tokenizer.from_file(self.path)
-                self.slow.encode_special_tokens = True
             return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
 

@@ -136,10 +136,9 @@ def test_packing_keeps_every_token_once(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     r = random.Random(3)
     texts = [_made_up("abcdefgh", r.choice([1, 20, 100, 700]), i) for i in range(150)] + [
-        "<|endoftext|>", None, "", "x" * 9000
+        "<|endoftext|>", "one  <|endoftext|>\n two<|endoftext|>", None, "", "x" * 9000
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = packing.pack_documents(docs, path).collect()
