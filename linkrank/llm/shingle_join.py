@@ -376,9 +376,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
         np.array([r["shingle"] for r in common.orderBy(F.desc("times"), "shingle").limit(50_000).collect()], np.int64)
     )
     rows = scanned.filter("shingle is null").select("doc_id", "size", "key")
-    # One bitmap for each distinct set.
-    nodes = scanned.filter("bits is not null").groupBy("key").agg(
-        F.first("size").alias("size"), F.first("bits").alias("bits"), F.min("doc_id").alias("doc_id")
+    # One bitmap for each distinct set, and the smallest id of all rows that hold it.
+    nodes = scanned.filter("size > 0").groupBy("key").agg(
+        F.first("size").alias("size"), F.first("bits", ignorenulls=True).alias("bits"), F.min("doc_id").alias("doc_id")
     )
 
     prefixes = docs.mapInArrow(_prefixes(n, last, percent), "shingle long, key long")
@@ -411,22 +411,36 @@ def _links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFra
     connect the whole cluster, the sets outside its largest component visit every part in a second pass.
     """
 
+    def pack(batch: pa.RecordBatch) -> tuple[np.ndarray, list[bytes]]:
+        row, shingle = shingle_sets(batch.column("text"), n)
+        size, key = _set_keys(row, shingle, batch.num_rows)
+        return key, [s.tobytes() for s in np.split(shingle, np.cumsum(size)[:-1])]
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            row, shingle = shingle_sets(batch.column("text"), n)
-            size, key = _set_keys(row, shingle, batch.num_rows)
+            key, packed = pack(batch)
             own = np.flatnonzero(key == batch.column("key").to_numpy())
-            packed = [s.tobytes() for s in np.split(shingle, np.cumsum(size)[:-1])]
             columns = [batch.column(c).take(pa.array(own)) for c in ("key", "cluster", "parts")]
             yield pa.record_batch(
                 [*columns, pa.array([packed[i] for i in own], pa.binary())], ["key", "cluster", "parts", "shingles"]
             )
 
+    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            key, packed = pack(batch)
+            yield pa.record_batch([pa.array(key), pa.array(packed, pa.binary())], ["key", "shingles"])
+
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("size") / MAX_SHINGLES).cast("int").alias("parts"))
     wanted = reliable_checkpoint(members.join(parts, "cluster").select("doc_id", "key", "cluster", "parts"))
     sets = docs.join(wanted, "doc_id").select("key", "cluster", "parts", "text").mapInArrow(
         fetch, "key long, cluster long, parts int, shingles binary"
     )
+    nameless = wanted.filter("doc_id is null").drop("doc_id")
+    if nameless.limit(1).count():
+        # Sets that only rows with a null id hold are found by their keys.
+        found = docs.filter("doc_id is null").select("text").mapInArrow(fetch_all, "key long, shingles binary")
+        found = found.dropDuplicates(["key"]).join(nameless, "key")
+        sets = sets.union(found.select("key", "cluster", "parts", "shingles"))
     part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     large = wanted.filter("parts > 1")
     if not large.limit(1).count():
