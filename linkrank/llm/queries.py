@@ -18,6 +18,7 @@ from linkrank.llm import (
     secrets,
     shingle_join,
     vector_links,
+    whitening,
 )
 from linkrank.sources.tables import load_table
 
@@ -114,3 +115,12 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
         "context", "step_group",
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, whose components count as whole 1024ths.
+
+    ``deviation`` is null where a long cannot hold it, which takes more than some ten million vectors.
+    """
+    found = whitening.whiten(load_table(spark, tables_dir, "embeddings"), components=8, scale=1024.0, shift=100_000)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
