@@ -21,7 +21,6 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from linkrank.operators.order import computed_rank_order
 from linkrank.operators.rank import BASE, DAMPING, ITERATIONS
 from linkrank.plans.corpus import rank_corpus, saved_graph
 from linkrank.plans.saved_state import continue_state
@@ -60,7 +59,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         run = continue_state(
             lines, run_dir=args.run_dir, iterations=args.iterations, damping=args.damping, base=args.base
         )
-        write_ranking(run.ranking(), args.out, order=computed_rank_order())
+        write_ranking(run.ranking(), args.out, computed=True)
     else:
         write_ranking(read_graph_state(spark, args.inputs).select("title", "rank"), args.out)
 

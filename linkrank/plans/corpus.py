@@ -26,7 +26,6 @@ from linkrank.functions.wiki import LINK_PATTERN, TITLE_PATTERN
 from linkrank.operators.checkpoint import new_work_dir, reliable_checkpoint
 from linkrank.operators.extract import parse_pages
 from linkrank.operators.graph import dedupe_pages
-from linkrank.operators.order import computed_rank_order
 from linkrank.operators.rank import BASE, DAMPING, ITERATIONS, SALT_CHUNK, RankLoop
 from linkrank.plans.step_store import StepStore, input_files
 from linkrank.sources.text_lines import read_positioned_lines
@@ -204,5 +203,5 @@ def rank_corpus(
         max_new_steps=max_new_steps,
     )
     if run.complete:
-        write_ranking(run.ranking(), output_path, order=computed_rank_order())
+        write_ranking(run.ranking(), output_path, computed=True)
     return run

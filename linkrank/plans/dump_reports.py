@@ -19,7 +19,7 @@ from linkrank.operators import approx, stats
 from linkrank.operators.checkpoint import new_work_dir, reliable_checkpoint
 from linkrank.operators.extract import extract_links, extract_titles, lines_without_title, parse_pages
 from linkrank.operators.graph import count_pages, dedupe_pages, duplicate_titles
-from linkrank.operators.order import computed_rank_order, top_pages
+from linkrank.operators.order import top_pages
 from linkrank.operators.rank import RankLoop
 from linkrank.operators.stats import combine_metric_rows, graph_profile
 from linkrank.functions.wiki import page_titles
@@ -192,7 +192,7 @@ def rank_quantiles_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_ranked_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``pos, title, rank``: the hundred highest-ranked pages after ten steps."""
-    return top_pages(ranking_of_dump(spark, tables_dir), 100, computed_rank_order())
+    return top_pages(ranking_of_dump(spark, tables_dir), 100, computed=True)
 
 
 def rank_steps_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import rank as rk
 from linkrank.operators.checkpoint import new_work_dir
 from linkrank.operators.graph import initial_ranks, link_edges, out_degree, resolved_edges
-from linkrank.operators.order import computed_rank_order, sort_ranking, top_pages, with_position
+from linkrank.operators.order import sort_ranking, top_pages
 from linkrank.sources.tables import link_graph
 from linkrank.sources.text_sinks import write_graph_state, write_ranking
 
@@ -88,7 +88,7 @@ def custom_steps_of_graph(
 def fresh_ranking_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed ``1/N``, ten steps, then ``pos, title, rank`` in rank order."""
     ranks = rk.pagerank(initial_ranks(_graph(spark, tables_dir)))
-    return with_position(ranks, computed_rank_order()).select("pos", "title", "rank")
+    return sort_ranking(ranks, computed=True)
 
 
 def history_of_graph(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from linkrank.functions import state_text as st
 from linkrank.operators.checkpoint import new_work_dir
-from linkrank.operators.order import computed_rank_order
 from linkrank.operators.rank import BASE, DAMPING, ITERATIONS, SALT_CHUNK, RankLoop, inbound_rank, rank_shares
 from linkrank.plans.corpus import RankRun
 from linkrank.plans.step_store import StepStore, input_files
@@ -166,7 +165,7 @@ def continued_ranking_of_table(spark: SparkSession, tables_dir: str, out_dir: st
     target = out_dir or new_work_dir(spark, "continued-ranking")
     require_new_output(spark, target)
     ranks = continue_state(state_lines(spark, tables_dir)).ranking()
-    return write_ranking(ranks, target, order=computed_rank_order()).select("pos", "title", "rank")
+    return write_ranking(ranks, target, computed=True).select("pos", "title", "rank")
 
 
 def rank_change_of_table(spark: SparkSession, tables_dir: str) -> DataFrame:

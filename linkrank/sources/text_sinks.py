@@ -8,11 +8,11 @@ no row is lost silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions import state_text as st
-from linkrank.operators.order import rank_order, with_position
+from linkrank.operators.order import sort_ranking
 
 
 def quarantine_path(path: str) -> str:
@@ -42,7 +42,7 @@ def _write_quarantine(rows: DataFrame, path: str) -> None:
     rows.write.mode("errorifexists").parquet(path)
 
 
-def ranking_lines(ranking: DataFrame, order: list[Column] | None = None) -> DataFrame:
+def ranking_lines(ranking: DataFrame, computed: bool = False) -> DataFrame:
     """``pos, title, rank, value`` for the rows a ranking file can hold.
 
     ``value`` is ``title<TAB>rank`` (the title alone for a null rank); the
@@ -50,26 +50,26 @@ def ranking_lines(ranking: DataFrame, order: list[Column] | None = None) -> Data
     with global positions.
     """
     holdable = ranking.where(~st.holds_line_break_or_tab("title"))
-    ordered = with_position(holdable.select("title", "rank"), order or rank_order())
+    ordered = sort_ranking(holdable, computed)
     return ordered.select("pos", "title", "rank", st.ranking_line("title", "rank").alias("value"))
 
 
 def write_ranking(
-    ranking: DataFrame, path: str, quarantine: str | None = None, order: list[Column] | None = None
+    ranking: DataFrame, path: str, quarantine: str | None = None, computed: bool = False
 ) -> DataFrame:
     """Write ``title<TAB>rank`` lines, highest rank first, into a new folder.
 
     Part files read in name order are globally sorted.  Titles holding a tab
     or a line break go to the quarantine folder with their rank.  Returns
-    the written rows as ``pos, title, rank, value``.  ``order`` replaces the
-    exact order by rank, for example by ``computed_rank_order()``.
+    the written rows as ``pos, title, rank, value``.  With ``computed``, ranks
+    that differ in their last digits only are ordered by title.
     """
     quarantine = require_new_output(ranking.sparkSession, path, quarantine)
     bad = ranking.where(st.holds_line_break_or_tab("title")).select(
         "title", "rank", F.lit("title holds a tab or line break").alias("reason")
     )
     _write_quarantine(bad, quarantine)
-    lines = ranking_lines(ranking, order)
+    lines = ranking_lines(ranking, computed)
     lines.select("value").write.mode("errorifexists").text(path)
     return lines
 

@@ -11,7 +11,7 @@ from line_frames import EXPECTED, FIVE_PAGES, lines_df
 from linkrank.operators import graph as g
 from linkrank.operators import rank as rk
 from linkrank.operators import stats
-from linkrank.operators.order import computed_rank_order, with_position
+from linkrank.operators.order import sort_ranking
 from linkrank.plans import saved_state as ss
 from linkrank.plans.corpus import page_graph, rank_corpus, saved_graph
 from linkrank.plans.saved_state import continue_state
@@ -78,7 +78,7 @@ def test_equal_ranks_come_in_title_order(spark, partitions):
     graph = spark.createDataFrame(rows, "title string, links array<string>").repartition(partitions)
     loop = rk.RankLoop(graph, partitions=partitions)
     ranks = loop.run(loop.start(seed=1 / len(rows)), 3).select("title", "rank")
-    order = [r.title for r in with_position(ranks, computed_rank_order()).orderBy("pos").collect()]
+    order = [r.title for r in sort_ranking(ranks, computed=True).orderBy("pos").collect()]
     loop.release()
     assert order[:200] == targets
 
