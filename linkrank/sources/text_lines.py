@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.operators.checkpoint import reliable_checkpoint
+from linkrank.operators.order import small_side
+
 
 def input_paths(paths: str | Sequence[str]) -> list[str]:
     """Paths from a list or from one string with commas; ``{a,b}`` stays one glob."""
@@ -25,10 +28,16 @@ def _plain(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _raw_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_records(spark: SparkSession, paths: str | Sequence[str], separator: str | None = None) -> DataFrame:
+    """``file_path, block_start, row_id, value`` of every line, or of every record that ends in ``separator``.
+
+    ``block_start`` is where the record's split starts in the file; within it, ``row_id`` grows with the place.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if separator:
+        reader = reader.option("lineSep", separator)
     return (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(input_paths(paths))
+        reader.text(input_paths(paths))
         .select(
             _plain(F.col("_metadata.file_path")).alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
@@ -45,7 +54,7 @@ def read_positioned_lines(spark: SparkSession, paths: str | Sequence[str]) -> Da
     and then by their place in the file.  This is enough for jobs that only
     need "which line is later", such as picking the latest page record.
     """
-    raw = _raw_text(spark, paths)
+    raw = read_records(spark, paths)
     return raw.select(
         "file_path",
         F.struct("file_path", "block_start", "row_id").alias("pos"),
@@ -67,7 +76,7 @@ def scan_page_lines(
     split.  If ``roots`` is given, ``file_path`` is made relative to the first
     root that prefixes it.
     """
-    raw = _raw_text(spark, paths)
+    raw = read_records(spark, paths)
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_row"), F.count("*").alias("lines")
     )
@@ -80,7 +89,8 @@ def scan_page_lines(
         "first_row",
         (F.sum("lines").over(w) - F.col("lines")).alias("offset"),
     )
-    lines = raw.join(splits, ["file_path", "block_start"]).select(
+    # One small row for each split: the lines themselves stay where they are read.
+    lines = raw.join(small_side(reliable_checkpoint(splits)), ["file_path", "block_start"]).select(
         "file_path",
         (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),
         "value",
