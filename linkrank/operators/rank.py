@@ -206,17 +206,23 @@ class RankLoop:
         """New state from summed shares ``dst, inbound``; sums to non-pages drop."""
         return self._collect(inbound.select("dst", F.col("inbound").alias("share")), self.pages)
 
-    def step(self, state: DataFrame) -> DataFrame:
-        """One step from a ``title, rank, out_degree, nsalt`` state."""
+    def shares(self, state: DataFrame) -> DataFrame:
+        """``dst, share`` for every link to a page, from the pages of ``title, rank, out_degree, nsalt``.
+
+        Other columns of ``state`` are kept, so that several rankings can share one pass.
+        """
+        extra = [c for c in state.columns if c not in ("title", "rank", "out_degree", "nsalt")]
         senders = state.where(F.col("rank").isNotNull() & (F.col("out_degree") > 0)).select(
             F.col("title").alias("src"),
             F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"),
             (F.col("rank") / F.col("out_degree")).alias("share"),
+            *extra,
         )
-        shares = self.chunks.join(senders, ["src", "salt"]).select(
-            F.explode("dsts").alias("dst"), "share"
-        )
-        return self._collect(shares, state)
+        return self.chunks.join(senders, ["src", "salt"]).select(F.explode("dsts").alias("dst"), "share", *extra)
+
+    def step(self, state: DataFrame) -> DataFrame:
+        """One step from a ``title, rank, out_degree, nsalt`` state."""
+        return self._collect(self.shares(state), state)
 
     def run(
         self,

@@ -84,3 +84,13 @@ def test_hub_target_semi_join_is_split(spark):
     finally:
         for k in settings:
             spark.conf.unset(k)
+
+
+def test_numbering_lines_leaves_the_text_where_it_is_read(spark, tmp_path):
+    from linkrank.sources.text_lines import scan_page_lines
+
+    (tmp_path / "a.txt").write_text("x\ny\n")
+    lines = scan_page_lines(spark, str(tmp_path))
+    assert lines.count() == 2
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
