@@ -1,7 +1,7 @@
 """Finding secrets: fixed patterns, plus character Markov models that tell random strings from ordinary identifiers.
 
 Two first-order models give the probability of each character after the one before it, one for random strings and one
-for identifiers and words.  Long unbroken runs of characters whose log-likelihood ratio favours the random model are
+for identifiers and words.  Unbroken runs of characters whose log-likelihood ratio favours the random model are
 reported beside the pattern matches.  Everything is a built-in column expression.
 """
 
@@ -12,18 +12,27 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.arrays import bind
+
 #: Pattern, group whose length counts and its least length; matches with a shorter group are dropped.
 PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: What the Markov models judge.
-RUN = r"[A-Za-z0-9+/_=-]{20,}"
+#: What the Markov models judge: whole runs of 20 or more characters, and shorter ones that have a letter, and a digit or
+#: capital after the first character; lower-case letters alone are too few there to tell a key from a rare word.
+#: Assignments come first, so that no run starts inside one.
+_IN_RUN = "[A-Za-z0-9+/_=-]"
+RUN = rf"{PATTERNS['assign'][0]}|(?<!{_IN_RUN})(?:(?=[0-9+/_=-]*[A-Za-z])(?={_IN_RUN}[a-z+/_=-]*[A-Z0-9]){_IN_RUN}{{8,}}|{_IN_RUN}{{20,}})"
+#: Matches of it that the patterns have found already.
+KNOWN = rf"^(?:{PATTERNS['assign'][0]}|{PATTERNS['access'][0]}$|{PATTERNS['hex'][0]}$)"
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 MASK = "[secret]"
 SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
+#: Matches whose places are worked out together.
+BLOCK = 256
 
 
 def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
@@ -39,23 +48,42 @@ def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
         lambda p, k: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("size"), k.alias("keep")),
     )
     none = F.lit(None).cast(SPANS)
-    walked = F.aggregate(
-        parts,
-        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda seen, p: F.struct(
-            (seen["at"] + p["gap"] + F.coalesce(p["size"], F.lit(0))).alias("at"),
-            F.when(
-                F.coalesce(p["keep"], F.lit(False)),
-                F.concat(
-                    seen["spans"],
-                    F.array(F.struct(
-                        (seen["at"] + p["gap"]).alias("start"), F.lit(kind).alias("kind"),
-                        (seen["at"] + p["gap"] + p["size"]).alias("end"),
-                    )),
-                ).cast(SPANS),
-            ).otherwise(seen["spans"]).alias("spans"),
-        ),
-    )["spans"]
+    taken = lambda p: p["gap"] + F.coalesce(p["size"], F.lit(0))
+
+    def blocks(held: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(held), F.lit(BLOCK)), lambda i: F.slice(held, i, BLOCK))
+
+    def walk_all(held: Column) -> Column:
+        """Walk every block from where the one before it ends, so that no growing list is copied for each match."""
+        ends = F.aggregate(
+            F.transform(held, lambda b: F.aggregate(b, F.lit(0).cast("long"), lambda n, p: n + taken(p))),
+            F.array(F.lit(0).cast("long")),
+            lambda seen, n: F.concat(seen, F.array(F.element_at(seen, -1) + n)),
+        )
+        return F.flatten(F.transform(F.arrays_zip(held.alias("parts"), ends.alias("at")), lambda b: F.when(
+            b["parts"].isNotNull(), walk(b["parts"], b["at"])
+        ).otherwise(F.array().cast(SPANS))))
+
+    def walk(some: Column, start: Column) -> Column:
+        return F.aggregate(
+            some,
+            F.struct(start.alias("at"), F.array().cast(SPANS).alias("spans")),
+            lambda seen, p: F.struct(
+                (seen["at"] + taken(p)).alias("at"),
+                F.when(
+                    F.coalesce(p["keep"], F.lit(False)),
+                    F.concat(
+                        seen["spans"],
+                        F.array(F.struct(
+                            (seen["at"] + p["gap"]).alias("start"), F.lit(kind).alias("kind"),
+                            (seen["at"] + p["gap"] + p["size"]).alias("end"),
+                        )),
+                    ).cast(SPANS),
+                ).otherwise(seen["spans"]).alias("spans"),
+            ),
+        )["spans"]
+
+    walked = bind(bind(parts, blocks), walk_all)
     return F.coalesce(F.when(text.rlike(pattern), walked).otherwise(none), F.array().cast(SPANS))
 
 
@@ -136,8 +164,8 @@ def find_secrets(docs: DataFrame, table: list[float], least_ratio: float = 12.0)
     """Add ``spans``, all secrets of each text in order of start and kind, to ``docs``, which has a column ``text``.
 
     A span holds ``start`` and ``end`` (exclusive) in code points and ``kind``, its place in ``KINDS``.  Matches of one
-    pattern never overlap, those of different patterns may.  A run that the models call random is added unless it
-    overlaps a pattern's match.  A null or empty text has no spans.  A column ``spans`` of ``docs`` is replaced.
+    pattern never overlap, those of different patterns may.  A run that the models call random is added unless a
+    pattern matches all of it.  A null or empty text has no spans.  A column ``spans`` of ``docs`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     ratios = F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>")
@@ -149,14 +177,11 @@ def find_secrets(docs: DataFrame, table: list[float], least_ratio: float = 12.0)
         RUN,
         len(PATTERNS),
         lambda text, pattern: F.transform(
-            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: log_ratio(m, ratios) >= least_ratio
+            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+            lambda m: F.when(~m.rlike(KNOWN), log_ratio(m, ratios) >= least_ratio).otherwise(False),
         ),
     )
-    found = docs.withColumn("spans", F.concat(*by_pattern).cast(SPANS)).withColumn("_random", by_model)
-    free = F.filter(
-        "_random", lambda r: ~F.exists("spans", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"]))
-    )
-    return found.withColumn("spans", F.array_sort(F.concat("spans", free))).drop("_random")
+    return docs.withColumn("spans", F.array_sort(F.concat(*by_pattern, by_model).cast(SPANS)))
 
 
 def write_spans(spans: Column) -> Column:
