@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import boilerplate, language, packing, secrets, shingle_join
 from linkrank.llm.queries import tokenizer_file
-from linkrank.operators.checkpoint import new_work_dir
+from linkrank.operators.checkpoint import new_work_dir, reliable_checkpoint
+from linkrank.operators.order import small_side
 from linkrank.sources.tables import load_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -32,14 +33,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that many sources share from all documents but the first, and documents that consist of them."""
     found = boilerplate.remove_shared_lines(docs.select(COLUMNS))
-    return _counted(found.filter("lines_removed = 0 or trim(text) != ''"))
+    return _counted(found.filter(F.col("text").isNull() | (F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")))
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the id, or a hash above all usual ids for rows whose id is null or not their own."""
+    repeated = docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
+    repeated = reliable_checkpoint(repeated.select("doc_id", F.lit(True).alias("_repeated")))
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    own = F.col("doc_id").isNotNull() & F.col("_repeated").isNull()
+    return (
+        docs.join(small_side(repeated), "doc_id", "left")
+        .withColumn("_key", F.when(own, F.col("doc_id")).otherwise(hashed))
+        .drop("_repeated")
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id, and one of repeated rows."""
-    copies = shingle_join.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_version", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_version"]).select(COLUMNS)
+    """Keep one document of each group of near duplicates, the one with the smallest id, and one of repeated rows.
+
+    Documents whose id is null or stands on several rows are told apart by their text.
+    """
+    keyed = _with_keys(docs.select(COLUMNS))
+    groups = shingle_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
