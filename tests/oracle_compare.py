@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -33,6 +34,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, date):
+        return pd.Timestamp(v)
     return v
 
 
