@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from linkrank.llm.words import slices
 
 PLACES = 4096
+# Texts whose counts are held at once, 32 KB for each.
+MAX_ROWS = 500
 UNKNOWN = "und"
 _letters: np.ndarray | None = None
 
@@ -96,9 +98,10 @@ def _cluster(x: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
 def fit(labelled: DataFrame, max_texts: int = 2000, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
     """Fit centroids to ``labelled`` (``text, lang``).
 
-    Rows with a null text or label are ignored; if no others hold a letter, the model knows no language.  The fit uses a sample of at most ``max_texts`` texts, the same share of
-    it for each language (all texts of rarer ones), chosen by a hash of the text.  A centroid accepts texts down to
-    ``slack`` times the lowest cosine that the sample of its language shows.
+    Rows with a null text or label are ignored; if no others hold a letter, the model knows no language.  The
+    fit uses a sample of at most ``max_texts`` texts, the same share of it for each language (all texts of rarer ones),
+    chosen by a hash of the text.  A centroid accepts texts down to ``slack`` times the lowest cosine that the sample of
+    its language shows.
     """
     rows = labelled.filter("text is not null and lang is not null").select("text", "lang")
     sizes = {
@@ -110,7 +113,7 @@ def fit(labelled: DataFrame, max_texts: int = 2000, clusters: int = 4, slack: fl
     sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", max_rows=MAX_ROWS):
             counts = np.minimum(ngram_counts(batch.column("text").to_pylist()), 65535).astype("<u2")
             yield pa.record_batch(
                 [batch.column("lang").cast(pa.string()), pa.array([c.tobytes() for c in counts], pa.binary())],
@@ -154,7 +157,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", max_rows=MAX_ROWS):
             lang, score, rejected = shared.value.predict(batch.column("text").to_pylist())
             columns = [*batch.columns, pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)]
             yield pa.record_batch(columns, [*batch.schema.names, *added])

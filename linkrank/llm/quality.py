@@ -75,6 +75,35 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.column_stack([own, before, after, np.ones(len(rows))]), length, rows
 
 
+def running_products(steps: np.ndarray) -> np.ndarray:
+    """For each of the 2 x 2 matrices ``steps`` the row vector ``(1, 0) @ steps[0] @ ... @ steps[i]``, scaled to sum 1.
+
+    The matrices are cut into stretches that are gone through side by side: first for the product of each stretch, then,
+    once those give the vector that enters each stretch, for the results.  So a million steps take some thousand rounds.
+    """
+    n = len(steps)
+    size = int(np.ceil(np.sqrt(n)))
+    count = -(-n // size)
+    padded = np.concatenate([steps, np.broadcast_to(np.eye(2), (count * size - n, 2, 2))]).reshape(count, size, 2, 2)
+    padded = np.ascontiguousarray(padded.transpose(1, 0, 2, 3))
+    product = padded[0]
+    for step in padded[1:]:
+        product = product @ step
+        product /= product.sum(axis=(1, 2), keepdims=True)
+    enters = np.zeros((count, 2))
+    enters[0, 0] = 1
+    for i in range(count - 1):
+        x = enters[i] @ product[i]
+        enters[i + 1] = x / x.sum()
+    found = np.empty((size, count, 2))
+    now = enters[:, None, :]
+    for i, step in enumerate(padded):
+        now = now @ step
+        now = now / now.sum(axis=2, keepdims=True)
+        found[i] = now[:, 0]
+    return found.transpose(1, 0, 2).reshape(-1, 2)[:n]
+
+
 def chain_marginals(
     score: np.ndarray, rows: np.ndarray, steps: np.ndarray, weight: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -85,29 +114,19 @@ def chain_marginals(
     """
     if not len(rows):
         return np.zeros(0), np.zeros((2, 2))
-    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    size = np.diff(np.append(first, len(rows)))
-    order = np.argsort(-size, kind="stable")
-    first, size = first[order], size[order]
+    first = np.append(True, rows[1:] != rows[:-1])
     half = np.clip(score, -40, 40)[:, None] / 2
     node, step = np.exp(np.hstack([-half, half])), np.exp(steps)
-    forward, backward, pairs = node.copy(), np.ones_like(node), np.zeros((2, 2))
-    active = [np.searchsorted(-size, -t, "left") for t in range(size[0] + 1)]  # chains of over t lines: those before it
-    forward[first] /= forward[first].sum(axis=1, keepdims=True)
-    for t in range(1, size[0]):
-        at = first[: active[t]] + t
-        x = (forward[at - 1] @ step) * node[at]
-        forward[at] = x / x.sum(axis=1, keepdims=True)
-    for t in range(size[0] - 1, 0, -1):
-        at = first[: active[t]] + t
-        later = node[at] * backward[at]
-        x = later @ step.T
-        joint = forward[at - 1][:, :, None] * step * later[:, None, :]
-        joint /= joint.sum(axis=(1, 2), keepdims=True)
-        pairs += joint.sum(axis=0) if weight is None else np.tensordot(weight[at], joint, 1)
-        backward[at - 1] = x / x.sum(axis=1, keepdims=True)
+    # A matrix with equal rows forgets what came before, which starts a new chain.
+    onward = np.where(first[:, None, None], 1.0, step) * node[:, None, :]
+    forward = running_products(onward)
+    back = np.where(first[:, None, None], 1.0, onward).transpose(0, 2, 1)[1:]
+    backward = running_products(np.concatenate([np.ones((1, 2, 2)), back[::-1]]))[::-1]
+    at = np.flatnonzero(~first)
+    joint = forward[at - 1][:, :, None] * step * (node[at] * backward[at])[:, None, :]
+    joint /= joint.sum(axis=(1, 2), keepdims=True)
     both = forward * backward
-    return both[:, 1] / both.sum(axis=1), pairs
+    return both[:, 1] / both.sum(axis=1), np.tensordot(np.ones(len(at)) if weight is None else weight[at], joint, 1)
 
 
 @dataclass
@@ -129,15 +148,17 @@ def sample_labels(labels: DataFrame, max_rows: int = 4000) -> DataFrame:
     return F.broadcast(labels.filter("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(max_rows))
 
 
-def fit(labelled: DataFrame, max_texts: int = 4000, rounds: int = 200, shrink: float = 1e-4) -> QualityModel:
+def fit(
+    labelled: DataFrame, max_texts: int = 4000, max_lines: int = 250, rounds: int = 200, shrink: float = 1e-4
+) -> QualityModel:
     """Fit the field to ``labelled`` (``text, label``), where every line of a text carries the text's label, 0 or 1.
 
-    The fit uses at most ``max_texts`` texts, those with the smallest hashes.  Rows with a null label are ignored; a null
-    text is an empty one.
+    The fit uses at most ``max_texts`` texts of at most ``max_lines`` lines, those with the smallest hashes.  Rows with a
+    null label are ignored; a null text is an empty one.
     """
     sample = labelled.filter("label in (0, 1)").select(
         F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int")
-    )
+    ).filter(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) < F.lit(max_lines))
     sample = sample.withColumn("order", F.xxhash64("text")).orderBy("order", "label").limit(max_texts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,13 +22,15 @@ _FOLDED[65:91] += 32
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds at most ``max_bytes`` of text, or a single longer row."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20, max_rows: int = 1 << 20
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds at most ``max_rows`` rows and ``max_bytes`` of text, or one longer row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         at, held = 0, 0
         for i, size in enumerate(sizes.tolist()):
-            if held and held + size > max_bytes:
+            if (held and held + size > max_bytes) or i - at == max_rows:
                 yield batch.slice(at, i - at)
                 at, held = i, 0
             held += size

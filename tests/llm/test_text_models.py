@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from linkrank.llm import language, packing, pieces, quality
+from linkrank.llm.words import slices
 
 ODD = [
     (1, None), (2, ""), (3, " \n\t "), (4, "été 日本 🙂 ▁x"), (4, "été 日本 🙂 ▁x"), (None, "null id"), (5, "ab " * 60_000)
@@ -117,6 +118,32 @@ def test_marginals_equal_a_sum_over_all_labels():
     assert np.allclose(good, expected) and np.allclose(pairs, together)
 
 
+def test_long_chains_equal_a_plain_pass():
+    r = np.random.default_rng(5)
+    rows = np.repeat([0, 1, 4, 5], [1, 3000, 2, 700])
+    score, steps = r.normal(size=len(rows)) * 30, r.normal(size=(2, 2))
+    good, _ = quality.chain_marginals(score, rows, steps)
+    node = np.exp(np.clip(score, -40, 40)[:, None] * [-0.5, 0.5])
+    forward, backward = node.copy(), np.ones_like(node)
+    for i in range(1, len(rows)):
+        if rows[i] == rows[i - 1]:
+            forward[i] *= forward[i - 1] @ np.exp(steps)
+        forward[i] /= forward[i].sum()
+    for i in range(len(rows) - 1, 0, -1):
+        if rows[i] == rows[i - 1]:
+            backward[i - 1] = np.exp(steps) @ (node[i] * backward[i])
+            backward[i - 1] /= backward[i - 1].sum()
+    both = forward * backward
+    assert np.allclose(good, both[:, 1] / both.sum(axis=1))
+
+
+def test_short_texts_are_read_in_bounded_parts():
+    batch = pa.record_batch([pa.array(["a", None, ""] * 700)], ["text"])
+    parts = list(slices([batch], "text", max_rows=500))
+    assert [p.num_rows for p in parts] == [500] * 4 + [100]
+    assert pa.Table.from_batches(parts)["text"].to_pylist() == batch["text"].to_pylist()
+
+
 def test_quality_on_held_out_texts(spark):
     def text(good, seed):
         lines = [_made_up("abcdefgh", 8, f"{seed}-{k}") for k in range(4)]
