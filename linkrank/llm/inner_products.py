@@ -4,14 +4,15 @@ Candidates are dealt to tiles by descending length and meet the queries block by
 longest first.  Vectors are rotated to their principal axes, so that the first few places carry most of a product; the
 rest is bounded by the product of the remaining lengths (Cauchy-Schwarz).  Only pairs whose bound reaches a query's
 worst kept score are computed in full, and a tile ends when no candidate is long enough.  The tile of the longest
-candidates is searched first and gives every query a score to beat in the others.
+candidates is searched first and gives every query a score to beat.  A query is then sent only to tiles whose longest
+vector can reach that score.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -19,6 +20,8 @@ from linkrank.llm.vectors import is_whole, matrix, principal_axes, rotate
 from linkrank.operators.checkpoint import reliable_checkpoint
 
 FOUND = "query_id long, vec_id long, score double"
+#: Most tile lengths that the driver reads to tell how far queries reach; with more tiles, every second one, and so on.
+MAX_MARKS = 1000
 
 
 def search_tile(
@@ -68,6 +71,29 @@ def search_tile(
     return q, c, score
 
 
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x))
+
+
+def last_tiles(queries: DataFrame, placed: DataFrame, tiles: int, max_marks: int = MAX_MARKS) -> DataFrame:
+    """Add ``last``: the last tile in which a query can find a product of ``least`` or more.
+
+    ``queries`` has ``vector`` and ``least``; ``placed`` has ``vector`` and ``tile``, dealt by descending length.  No product
+    exceeds that of both lengths, so tiles whose longest vector is too short, and all after them, are out of reach.
+    """
+    stride = -(-tiles // max_marks)
+    longest = placed.filter(F.col("tile") % stride == 0).groupBy("tile").agg(F.max(_length("vector")).alias("longest"))
+    marks = F.array(*[
+        F.struct(F.lit(r["tile"]).alias("tile"), F.lit(r["longest"]).alias("longest")) for r in longest.orderBy("tile").collect()
+    ])
+    short = F.filter(marks, lambda m: F.col("_length") * m["longest"] * (1 + 1e-9) + 1e-9 < F.col("least"))
+    return (
+        queries.withColumn("_length", _length("vector"))
+        .withColumn("last", F.coalesce(F.array_min(F.transform(short, lambda m: m["tile"])) - 1, F.lit(tiles - 1)))
+        .drop("_length")
+    )
+
+
 def top_products(
     vectors: DataFrame, is_query, k: int = 10, tile_rows: int = 8192, query_rows: int = 4096
 ) -> DataFrame:
@@ -80,13 +106,12 @@ def top_products(
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
     rows = rows.filter(F.col("vec_id").isNotNull() & is_whole(F.col("vector"))).distinct()
-    length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     axes = principal_axes(rows, "vector")
     n = rows.count()
     tiles = -(-n // tile_rows) or 1
     rows = rows.withColumn("size", F.size("vector"))
     placed = reliable_checkpoint(
-        rows.repartitionByRange(tiles, length.desc(), "vec_id").withColumn("tile", F.spark_partition_id())
+        rows.repartitionByRange(tiles, _length("vector").desc(), "vec_id").withColumn("tile", F.spark_partition_id())
     )
     queries = rows.filter(is_query)
     blocks = -(-queries.count() // query_rows) or 1
@@ -109,22 +134,30 @@ def top_products(
         )
         return pa.table({"query_id": ids[q], "vec_id": others[c], "score": score})
 
-    def meet(asked: DataFrame, held: DataFrame, first: int, last: int) -> DataFrame:
-        """Every block of queries with every tile from ``first`` to ``last``, each pair in one task."""
-        asked = asked.withColumn("tile", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        held = held.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    def meet(asked: DataFrame, held: DataFrame) -> DataFrame:
+        """Every block of queries with the tiles from ``first`` to ``last`` of its queries, each pair in one task."""
+        reach = asked.groupBy("block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        visits = reach.select(F.col("block").alias("visitor"), F.explode(F.sequence("first", "last")).alias("tile"))
+        asked = asked.withColumn("tile", F.explode(F.sequence("first", "last")))
+        held = visits.join(held, "tile").select(*[F.col(c).alias(c) for c in held.columns], F.col("visitor").alias("block"))
         keys = ["size", "tile", "block"]
         return asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(search, FOUND)
 
     everything = F.lit(float("-inf"))
-    found = meet(queries.withColumn("least", everything), placed.filter("tile = 0"), 0, 0)
+    to_first = queries.select("*", everything.alias("least"), F.lit(0).alias("first"), F.lit(0).alias("last"))
+    found = meet(to_first, placed.filter("tile = 0"))
     if tiles > 1:
         found = reliable_checkpoint(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
         place = Window.partitionBy("query_id").orderBy(F.desc("score"))
         least = found.withColumn("n", F.row_number().over(place)).filter(F.col("n") == k)
         least = least.select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
         bounded = queries.join(least, "vec_id", "left").withColumn("least", F.coalesce("least", everything))
-        found = found.union(meet(bounded, placed.filter("tile > 0"), 1, tiles - 1))
+        bounded = last_tiles(bounded, placed, tiles).withColumn("first", F.lit(1)).filter("last >= first")
+        # Queries of like reach share a block, so that a tile meets few blocks beyond those it matters to.
+        bounded = reliable_checkpoint(
+            bounded.repartitionByRange(blocks, "last", "vec_id").withColumn("block", F.spark_partition_id())
+        )
+        found = found.union(meet(bounded, placed.filter("tile > 0")))
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
