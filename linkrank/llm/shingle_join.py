@@ -208,6 +208,17 @@ def _cuts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
 
 
+def _first_seen(key: np.ndarray, seen: set[int], most: int = 500_000) -> tuple[np.ndarray, set[int]]:
+    """Which places hold a key for the first time, and the keys seen so far; beyond ``most`` the memory starts anew."""
+    new = np.zeros(len(key), bool)
+    new[np.unique(key, return_index=True)[1]] = True
+    new &= np.array([k not in seen for k in key.tolist()], bool)
+    if len(seen) > most:
+        return new, set(key.tolist())
+    seen.update(key[new].tolist())
+    return new, seen
+
+
 def _scan(n: int, keep: int = 50_000):
     """One row per document (``doc_id, size, key, bits``), and each task's most frequent shingles (``shingle, times``)."""
 
@@ -217,10 +228,7 @@ def _scan(n: int, keep: int = 50_000):
         for batch in slices(batches, "text"):
             row, shingle = shingle_sets(batch.column("text"), n)
             size, key = _set_keys(row, shingle, batch.num_rows)
-            new = np.zeros(batch.num_rows, bool)
-            new[np.unique(key, return_index=True)[1]] = True
-            new &= [k not in seen for k in key.tolist()]
-            seen = set(key.tolist()) if len(seen) > 500_000 else seen | set(key[new].tolist())
+            new, seen = _first_seen(key, seen)
             parts = np.split(shingle, np.cumsum(size)[:-1])
             bits = [bitmap(p).tobytes() if fresh and len(p) else None for p, fresh in zip(parts, new)]
             empty = pa.nulls(batch.num_rows, pa.int64())
@@ -246,12 +254,18 @@ def _scan(n: int, keep: int = 50_000):
 
 
 def _prefixes(n: int, last: np.ndarray, percent: int):
-    """The shingles that a set must share one of with any similar set: ``shingle, key``."""
+    """The shingles that a set must share one of with any similar set: ``shingle, key``.
+
+    Copies in one task send their rows once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches, "text"):
             row, shingle = shingle_sets(batch.column("text"), n)
             size, key = _set_keys(row, shingle, batch.num_rows)
+            new, seen = _first_seen(key, seen)
+            row, shingle, size = row[new[row]], shingle[new[row]], np.where(new, size, 0)
             late = last[
                 np.minimum(np.searchsorted(last, shingle), len(last) - 1)
             ] == shingle if len(last) else np.zeros(len(shingle), bool)
