@@ -65,8 +65,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: counts and a digest of the pattern matches, and all spans as text."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = secrets.find_secrets(docs, secrets.fit_to_corpus(docs))
+    kinds = F.transform("spans", lambda s: s["kind"])
     count = [
-        F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
         for i, kind in enumerate(secrets.PATTERNS)
     ]
     by_pattern = secrets.write_spans(F.filter("spans", lambda s: s["kind"] < len(secrets.PATTERNS)))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 
-from linkrank.llm import secrets
+from linkrank.llm import queries, secrets
 
 IDENTIFIERS = "getUserAccountByIdentifier user_account_id internationalisation 555-5793 4668350087416800 configuration"
 
@@ -62,3 +63,13 @@ def test_very_many_matches_in_one_text(spark, table):
     rows = [(1, "token=abcdefgh1 " * 50_000)]
     spans = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), table).collect()[0].spans
     assert [(s.start, s.end) for s in spans] == [(i * 16, i * 16 + 15) for i in range(50_000)]
+
+
+def test_documents_count_each_kind_wherever_it_stands(spark, tmp_path):
+    access, digits = "AKIA" + "ABCDEFGH12345678", "0123456789abcdef" * 2
+    rows = [(1, f"{digits} {access} token=abcdef {access} secret: ghijkl password=mnopqr"), (2, "token=abcdef"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in queries.document_secrets(spark, str(tmp_path)).collect()}
+    assert {i: (r.n_assign, r.n_access, r.n_hex) for i, r in found.items()} == {1: (3, 2, 1), 2: (1, 0, 0), 3: (0, 0, 0)}
+    named = ",".join(f"{list(secrets.PATTERNS)[kind]}:{start}:{end}" for start, kind, end in _plain_spans(rows[0][1]))
+    assert found[1].base_sha256 == hashlib.sha256(named.encode()).hexdigest()
