@@ -98,11 +98,26 @@ def pagerank_step(graph: DataFrame, damping: float = DAMPING, base: float = BASE
 StepHook = Callable[[int, DataFrame], DataFrame]
 
 
+def numbered_pages(graph: DataFrame) -> DataFrame:
+    """``graph`` with a column ``id``, a short number for each page, kept in the checkpoint folder."""
+    return reliable_checkpoint(graph.withColumn("id", F.monotonically_increasing_id()))
+
+
+def with_titles(rows: DataFrame, graph: DataFrame) -> DataFrame:
+    """``rows`` whose ``title`` is a page's ``id``, with the title that the page has in the numbered ``graph``."""
+    names = graph.select("id", F.col("title").alias("name"))
+    named = rows.withColumnRenamed("title", "id").join(names, "id").withColumnRenamed("name", "title")
+    return named.select(*rows.columns)
+
+
 class RankLoop:
     """Repeated rank steps over a fixed link graph.
 
-    ``graph`` holds ``title, links`` with unique titles.  On construction the
-    loop prepares and persists two tables:
+    ``graph`` holds ``title, links`` with unique titles.  If it also has a
+    column ``id`` (see ``numbered_pages``), that number stands for the title in
+    every table and state below, so that steps move numbers instead of long
+    titles; ``with_titles`` brings the titles back.  On construction the loop
+    prepares and persists two tables:
 
     * ``pages``: ``title, out_degree, nsalt`` for every page;
     * ``chunks``: ``src, salt, dsts``, the links of each page that name a
@@ -136,20 +151,24 @@ class RankLoop:
         parallelism = spark.sparkContext.defaultParallelism
         degree = F.size("links")
         nsalt = F.greatest(F.lit(1), F.ceil(degree / F.lit(salt_chunk)).cast("int"))
-        pages = graph.select("title", degree.cast("int").alias("out_degree"), nsalt.alias("nsalt"))
+        key = F.col("id" if "id" in graph.columns else "title")
+        pages = graph.select(key.alias("title"), degree.cast("int").alias("out_degree"), nsalt.alias("nsalt"))
         self.pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
         self.partitions = partitions or max(parallelism, math.ceil((total_links or 0) / links_per_partition))
         edges = graph.select(
-            F.col("title").alias("src"),
+            key.alias("src"),
             nsalt.alias("nsalt"),
             F.posexplode("links").alias("i", "dst"),
         )
-        targets = graph.select(F.col("title").alias("dst"))
+        if "id" in graph.columns:
+            targets = graph.select(F.col("title").alias("dst"), key.alias("number"))
+            known = edges.join(targets, "dst").drop("dst").withColumnRenamed("number", "dst")
+        else:
+            known = edges.join(graph.select(F.col("title").alias("dst")), "dst", "left_semi")
         # Partition by (src, salt) first: the grouping then needs no second
         # shuffle, and the table keeps exactly this partitioning.
         self.chunks = (
-            edges.join(targets, "dst", "left_semi")
-            .select("src", F.pmod("i", "nsalt").alias("salt"), "dst")
+            known.select("src", F.pmod("i", "nsalt").alias("salt"), "dst")
             .repartition(self.partitions, "src", "salt")
             .groupBy("src", "salt")
             .agg(F.collect_list("dst").alias("dsts"))

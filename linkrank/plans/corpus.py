@@ -26,7 +26,7 @@ from linkrank.functions.wiki import LINK_PATTERN, TITLE_PATTERN
 from linkrank.operators.checkpoint import new_work_dir, reliable_checkpoint
 from linkrank.operators.extract import parse_pages
 from linkrank.operators.graph import dedupe_pages
-from linkrank.operators.rank import BASE, DAMPING, ITERATIONS, SALT_CHUNK, RankLoop
+from linkrank.operators.rank import BASE, DAMPING, ITERATIONS, SALT_CHUNK, RankLoop, with_titles
 from linkrank.plans.step_store import StepStore, input_files
 from linkrank.sources.text_lines import read_positioned_lines
 from linkrank.sources.text_sinks import require_new_output, write_graph_state, write_ranking
@@ -93,7 +93,10 @@ class RankRun:
     def _state(self, k: int) -> DataFrame:
         if k == 0 and self.seed is not None:
             return self.graph.select("title", F.lit(float(self.seed)).alias("rank"))
-        return self.store.load_step(k).select("title", "rank")
+        state = self.store.load_step(k)
+        if "id" in state.columns:
+            return with_titles(state.select(F.col("id").alias("title"), "rank"), self.graph)
+        return state.select("title", "rank")
 
     def ranking(self, step: int | None = None) -> DataFrame:
         """``title, rank`` after ``step`` (default: the last complete step)."""
@@ -137,22 +140,24 @@ def rank_lines(
     )
     graph = store.load_graph()
     if graph is None:
-        graph = store.save_graph(page_graph(lines, pos_col, text_col))
+        graph = store.save_graph(page_graph(lines, pos_col, text_col).withColumn("id", F.monotonically_increasing_id()))
     n = record_count(graph)
     seed = (1.0 / n) if n else 0.0
-    loop = RankLoop(graph.select("title", "links"), damping, base, salt_chunk)
+    # States name pages by the number that the saved graph gives them; older run folders hold titles throughout.
+    key = "id" if "id" in graph.columns else "title"
+    loop = RankLoop(graph.drop("records", pos_col), damping, base, salt_chunk)
     last = store.last_complete_step()
     if last is None:
         # Step 0 is the uniform seed; it follows from the saved graph.
         state = loop.start(seed=seed)
         last = 0
     else:
-        state = store.load_step(last)
+        state = store.load_step(last).withColumnRenamed(key, "title")
     todo = list(range(last + 1, iterations + 1))
     if max_new_steps is not None:
         todo = todo[:max_new_steps]
     for k in todo:
-        state = store.save_step(k, loop.step(state))
+        state = store.save_step(k, loop.step(state).withColumnRenamed("title", key)).withColumnRenamed(key, "title")
         last = k
     loop.release()
     return RankRun(store, last, iterations, graph, seed)

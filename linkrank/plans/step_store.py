@@ -2,8 +2,8 @@
 
 A run folder holds the page graph and the rank state after every step::
 
-    <run>/graph/attempt=<id>/        title, links, records  (Parquet)
-    <run>/steps/step=<k>/attempt=<id>/  title, rank, out_degree, nsalt
+    <run>/graph/attempt=<id>/        id, title, links, records  (Parquet)
+    <run>/steps/step=<k>/attempt=<id>/  id, rank, out_degree, nsalt
 
 Each write goes to a fresh attempt folder and counts as complete only when
 Spark's job commit has written its ``_SUCCESS`` marker, so a step that was
