@@ -20,7 +20,7 @@ from linkrank.operators.checkpoint import new_work_dir, reliable_checkpoint
 from linkrank.operators.extract import extract_links, extract_titles, lines_without_title, parse_pages
 from linkrank.operators.graph import count_pages, dedupe_pages, duplicate_titles
 from linkrank.operators.order import top_pages
-from linkrank.operators.rank import RankLoop
+from linkrank.operators.rank import RankLoop, numbered_pages, with_titles
 from linkrank.operators.stats import combine_metric_rows, graph_profile
 from linkrank.functions.wiki import page_titles
 from linkrank.plans.corpus import page_graph, rank_lines, record_count
@@ -209,9 +209,9 @@ def settled_ranking_of_dump(
     changes by less than ``tolerance`` of its new value.  The damping makes
     that certain: the sum of all changes shrinks by that factor each step.
     """
-    graph = reliable_checkpoint(page_graph(_lines(spark, tables_dir)))
+    graph = numbered_pages(page_graph(_lines(spark, tables_dir)))
     n = record_count(graph)
-    loop = RankLoop(graph.select("title", "links"))
+    loop = RankLoop(graph.select("id", "title", "links"))
     state = reliable_checkpoint(loop.start(seed=1.0 / n if n else 0.0))
     ten, step = state, 0
     while True:
@@ -226,9 +226,10 @@ def settled_ranking_of_dump(
                 break
         state = new
     loop.release()
-    return ten.select("title", F.col("rank").alias("rank_ten")).join(
+    both = ten.select("title", F.col("rank").alias("rank_ten")).join(
         new.select("title", "rank", F.lit(step).alias("steps")), "title"
     )
+    return with_titles(both, graph)
 
 
 def namespace_ranks_of_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
