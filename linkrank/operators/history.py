@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from linkrank.functions.wiki import find_all
 from linkrank.operators.checkpoint import reliable_checkpoint
 from linkrank.operators.extract import parse_pages
-from linkrank.operators.rank import BASE, DAMPING, ITERATIONS, RankLoop
+from linkrank.operators.rank import BASE, DAMPING, ITERATIONS, RankLoop, numbered_pages
 
 # The body of a revision time such as 2026-05-10T12:34:56Z.
 TIME_FORM = r"^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ$"
@@ -61,15 +61,17 @@ def rank_by_month(
     Each month is a ranking of its own, seeded with ``1 / n``.  All months take their steps together, as one graph whose
     titles begin with their month, so the number of jobs doesn't grow with the months.
     """
-    months = reliable_checkpoint(monthly_graphs(lines))
+    months = numbered_pages(monthly_graphs(lines))
     prefix = F.date_format("month", "yyyy-MM ")
     graph = months.select(
+        "id",
         F.concat(prefix, "title").alias("title"),
         F.transform("links", lambda link: F.concat(prefix, link)).alias("links"),
         (F.lit(1.0) / F.col("n")).alias("rank"),
     )
-    loop = RankLoop(graph.select("title", "links"), damping, base)
-    ranks = loop.run(reliable_checkpoint(loop.start(ranks=graph)), iterations)
+    loop = RankLoop(graph.select("id", "title", "links"), damping, base)
+    seeds = graph.select(F.col("id").alias("title"), "rank")
+    ranks = loop.run(reliable_checkpoint(loop.start(ranks=seeds)), iterations)
     loop.release()
-    month = F.concat(F.substring("title", 1, 7), F.lit("-01")).cast("date")
-    return ranks.select(month.alias("month"), F.expr("substring(title, 9)").alias("title"), "rank")
+    ranks = ranks.select(F.col("title").alias("id"), "rank")
+    return months.select("id", "month", "title").join(ranks, "id").select("month", "title", "rank")
