@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -12,8 +14,17 @@ from linkrank.operators.checkpoint import reliable_checkpoint
 # Letters, combining marks and decimal digits of any script.
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 
+# Words that one task sorts, so that its memory doesn't grow with the dump.
+WORDS_PER_PARTITION = 2_000_000
+
 
-def word_index(pages: DataFrame, ranks: DataFrame, k: int = 10, pattern: str = WORD_PATTERN) -> DataFrame:
+def word_index(
+    pages: DataFrame,
+    ranks: DataFrame,
+    k: int = 10,
+    pattern: str = WORD_PATTERN,
+    per_partition: int = WORDS_PER_PARTITION,
+) -> DataFrame:
     """For every word the ``k`` highest-ranked pages that hold it: ``word, place, title, rank, pages``.
 
     ``pages`` has ``title, text`` and ``ranks`` has ``title, rank``, both with unique titles.  Words come from title and
@@ -26,6 +37,9 @@ def word_index(pages: DataFrame, ranks: DataFrame, k: int = 10, pattern: str = W
     held = reliable_checkpoint(
         pages.select("title", F.array_distinct(words).alias("words")).join(finite, "title", "left")
     )
+    parts = math.ceil((held.agg(F.sum(F.size("words"))).first()[0] or 0) / per_partition)
+    if parts > held.rdd.getNumPartitions():
+        held = held.repartition(parts, "title")
     found = held.select(F.explode("words").alias("word"), "title", "rank")
     best = Window.partitionBy("word").orderBy(F.desc_nulls_last("rank"), "title")
     top = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)

@@ -86,3 +86,12 @@ def test_words_name_their_best_pages(spark):
         ("a", 3): ("z", None, 4),
         ("z", 1): ("z", None, 1),
     }
+
+
+def test_tasks_of_the_word_index_stay_small(spark):
+    """Pages in one partition are dealt out by their words, and the index stays the same."""
+    pages = spark.range(40).selectExpr("'P' || id AS title", "'a b c w' || id AS text").coalesce(1)
+    ranks = spark.range(40).selectExpr("'P' || id AS title", "double(id) AS rank")
+    dealt = word_index(pages, ranks, k=2, per_partition=8)
+    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert sorted(dealt.collect()) == sorted(word_index(pages, ranks, k=2).collect())
