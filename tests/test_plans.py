@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+from linkrank.operators.history import rank_by_month
 from linkrank.operators.rank import RankLoop
+from linkrank.operators.spread import settled_ranks
 from linkrank.plans import dump_reports, graph_reports
+from linkrank.plans.corpus import rank_lines
 
 
 def _plan(df) -> str:
@@ -94,3 +97,25 @@ def test_numbering_lines_leaves_the_text_where_it_is_read(spark, tmp_path):
     assert lines.count() == 2
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_rank_steps_move_numbers_instead_of_titles(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame(
+        [(i, f"<title>P{i}</title><timestamp>2026-01-0{i}T00:00:00Z</timestamp>[[P{i % 3 + 1}]]") for i in range(1, 5)],
+        "line_id long, value string",
+    )
+    lines.selectExpr("*", "'a' AS file_path", "now() AS file_time").write.parquet(str(tmp_path / "dump_lines.parquet"))
+    keys, shares = [], RankLoop.shares
+    monkeypatch.setattr(
+        RankLoop, "shares", lambda loop, state: keys.append(dict(state.dtypes)["title"]) or shares(loop, state)
+    )
+    graph = dump_reports.dump_graph(spark, str(tmp_path))
+    for ranked in [
+        lambda: settled_ranks(graph, damping=0.1),
+        lambda: dump_reports.settled_ranking_of_dump(spark, str(tmp_path), tolerance=0.9),
+        lambda: rank_by_month(lines, iterations=2),
+        lambda: rank_lines(lines, iterations=2).ranking(),
+    ]:
+        keys.clear()
+        assert sorted(r.title for r in ranked().collect()) == ["P1", "P2", "P3", "P4"]
+        assert set(keys) == {"bigint"}
